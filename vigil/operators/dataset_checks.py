@@ -143,7 +143,7 @@ def foreign_key(
         raise TypeError("one of ref_df_name or ref_table is required")
 
     def build(df: DataFrame, ctx: RunContext, tag: str) -> Prepared:
-        ref = ctx.ref(ref_df_name) if ref_df_name else df.sparkSession.table(ref_table)
+        ref = reference_frame(df, ctx, ref_df_name, ref_table)
         names = [f"{tag}r{i}" for i in range(len(refs))]
         ref_keys = (
             ref.select(*[_expr(ref, c).alias(n) for c, n in zip(refs, names)])
@@ -385,8 +385,22 @@ def compare_datasets(
     from vigil.operators.compare import compare_frames
 
     def build(df: DataFrame, ctx: RunContext, tag: str) -> Prepared:
-        ref = ctx.ref(ref_df_name) if ref_df_name else df.sparkSession.table(ref_table)
+        ref = reference_frame(df, ctx, ref_df_name, ref_table)
         diff = compare_frames(df, ref, columns, ref_columns, exclude_columns, check_missing_records=False, tag=tag)
         return Prepared(frame=diff.frame, violated=diff.violated, message=diff.message)
 
     return _dataset_check("compare_datasets", list(columns), build, {"ref_columns": list(ref_columns)})
+
+
+def reference_frame(df: DataFrame, ctx: RunContext, ref_df_name: str | None, ref_table: str | None) -> DataFrame:
+    """A supplied reference DataFrame by name, else the catalog table.
+
+    A reference supplied under the table's name takes precedence, so stored
+    rules that name a table can run against any copy of it.
+    """
+    if ref_df_name:
+        return ctx.ref(ref_df_name)
+    for key, frame in ctx.refs:
+        if key == ref_table:
+            return frame
+    return df.sparkSession.table(ref_table)

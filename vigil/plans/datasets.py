@@ -440,3 +440,61 @@ def key_discovery_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return flagged.frame.where(F.col(s.violated)).select(
         "maintenance_id", "ingest_date", F.array(*[F.lit(k) for k in key]).alias("key_columns")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables that state what the jobs above return.
+
+MULTI_ZONE_MACHINE_READINGS_SQL = r"""
+SELECT r.reading_id, r.machine_id, coalesce(z.n > 1, false) AS failed
+FROM sensor_readings r
+LEFT JOIN (SELECT machine_id, count(DISTINCT facility_zone) AS n FROM sensor_readings
+           WHERE machine_id IS NOT NULL GROUP BY machine_id) z
+  ON r.machine_id = z.machine_id
+"""
+
+NULL_READING_SHARE_VERDICT_SQL = r"""
+SELECT count(*) AS row_count,
+       count(*) FILTER (WHERE reading_value IS NULL) / count(*) AS null_share,
+       coalesce(count(*) FILTER (WHERE reading_value IS NULL) / count(*) > 0.01, false) AS failed
+FROM sensor_readings
+"""
+
+SENSOR_LIMIT_GROUPS_SQL = r"""
+WITH r AS (
+  SELECT r.reading_id, r.sensor_id, r.reading_value, coalesce(s.max_threshold, 100.0) AS limit_value
+  FROM sensor_readings r LEFT JOIN sensors s ON r.sensor_id = s.sensor_id),
+g AS (
+  SELECT sensor_id FROM r GROUP BY sensor_id
+  HAVING bool_or(coalesce(isnan(reading_value) OR reading_value > limit_value, false)))
+SELECT r.reading_id, r.sensor_id, r.limit_value FROM r JOIN g ON r.sensor_id IS NOT DISTINCT FROM g.sensor_id
+"""
+
+MACHINE_SHARE_SQL = r"""
+SELECT machine_id, count(*) AS row_count,
+       count(*) <= 0.05 * (SELECT count(*) FROM sensor_readings) AS passed
+FROM sensor_readings GROUP BY machine_id
+"""
+
+MACHINE_TEMPERATURE_SPREAD_SQL = r"""
+SELECT machine_id,
+       count(CASE WHEN NOT isnan(reading_value) THEN reading_value END) AS n_values,
+       stddev_samp(CASE WHEN NOT isnan(reading_value) THEN reading_value END) AS stddev_value,
+       coalesce(stddev_samp(CASE WHEN NOT isnan(reading_value) THEN reading_value END) > 3, false) AS failed
+FROM sensor_readings WHERE sensor_type = 'temperature' GROUP BY machine_id
+"""
+
+ZONES_PER_MACHINE_SQL = r"""
+SELECT machine_id, count(DISTINCT facility_zone) AS zone_count, count(DISTINCT facility_zone) > 1 AS failed
+FROM sensor_readings WHERE machine_id IS NOT NULL GROUP BY machine_id
+"""
+
+MACHINE_ZONE_DIMENSION_SQL = r"""
+SELECT row_number() OVER (ORDER BY machine_id ASC NULLS FIRST, facility_zone ASC NULLS FIRST) AS dim_key,
+       machine_id, facility_zone
+FROM (SELECT DISTINCT machine_id, facility_zone FROM sensor_readings)
+"""
+
+DEDUPLICATED_READINGS_SQL = r"""
+SELECT DISTINCT * FROM sensor_readings
+"""

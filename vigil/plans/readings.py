@@ -366,3 +366,120 @@ def uniqueness_check(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     exploded = flagged.frame.select("reading_id", F.explode(F.concat(*parts)).alias("f"))
     return exploded.select("reading_id", "f.rule_name", "f.copies")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views by name) that
+# state what the jobs above return; the tests compare the two.
+
+SENSOR_VERDICTS_SQL = r"""
+WITH f AS (
+  SELECT reading_id,
+    list_filter([
+      CASE WHEN sensor_id IS NULL OR sensor_id = '' THEN 'sensor_id_is_not_null_and_not_empty' END,
+      CASE WHEN machine_id IS NULL OR machine_id = '' THEN 'machine_id_is_not_null_and_not_empty' END,
+      CASE WHEN reading_timestamp > TIMESTAMPTZ '2025-07-04 00:00:00+00' THEN 'reading_timestamp_is_not_in_future' END,
+      CASE WHEN calibration_date > CAST(timezone('UTC', reading_timestamp) AS DATE) THEN 'calib_dt_gt_reading_ts' END,
+      CASE WHEN NOT starts_with(firmware_version, 'v') THEN 'firmware_version_not_starts_with_v' END
+    ], lambda x: x IS NOT NULL) AS e,
+    list_filter([
+      CASE WHEN sensor_type = 'temperature' AND (isnan(reading_value) OR reading_value < 0 OR reading_value > 100)
+           THEN 'reading_value_is_in_range' END,
+      CASE WHEN NOT regexp_matches(machine_id, '^MCH-\d{3}$') THEN 'machine_id_regex_match' END
+    ], lambda x: x IS NOT NULL) AS w
+  FROM sensor_readings)
+SELECT reading_id,
+  CASE WHEN len(e) = 0 THEN NULL ELSE e END AS error_rules,
+  CASE WHEN len(w) = 0 THEN NULL ELSE w END AS warning_rules,
+  len(e) = 0 AS is_valid,
+  len(e) + len(w) > 0 AS quarantined
+FROM f
+"""
+
+READING_ISSUES_SQL = r"""
+SELECT reading_id, criticality, rule_name FROM (
+  SELECT reading_id, 'error' AS criticality, 'sensor_id_or_machine_id_empty' AS rule_name FROM sensor_readings
+   WHERE sensor_id IS NULL OR sensor_id = '' OR machine_id IS NULL OR machine_id = ''
+  UNION ALL
+  SELECT reading_id, 'warn', 'reading_value_is_in_range' FROM sensor_readings
+   WHERE sensor_type = 'temperature' AND (isnan(reading_value) OR reading_value < 0 OR reading_value > 100)
+  UNION ALL
+  SELECT reading_id, 'warn', 'machine_id_regex_match' FROM sensor_readings WHERE NOT regexp_matches(machine_id, '^MCH-\d{3}$')
+  UNION ALL
+  SELECT reading_id, 'error', 'firmware_version_not_starts_with_v' FROM sensor_readings WHERE NOT starts_with(firmware_version, 'v')
+)
+"""
+
+MISSING_VALUES_SQL = r"""
+SELECT reading_id, rule_name FROM (
+  SELECT reading_id, 'sensor_id_is_not_null_and_not_empty' AS rule_name FROM sensor_readings WHERE sensor_id IS NULL OR sensor_id = ''
+  UNION ALL SELECT reading_id, 'machine_id_is_not_null_and_not_empty' FROM sensor_readings WHERE machine_id IS NULL OR machine_id = ''
+  UNION ALL SELECT reading_id, 'facility_zone_is_not_null_and_not_empty' FROM sensor_readings WHERE facility_zone IS NULL OR facility_zone = ''
+  UNION ALL SELECT reading_id, 'firmware_version_is_not_null_and_not_empty' FROM sensor_readings WHERE firmware_version IS NULL OR firmware_version = ''
+  UNION ALL SELECT reading_id, 'reading_value_is_not_null' FROM sensor_readings WHERE reading_value IS NULL
+  UNION ALL SELECT reading_id, 'reading_timestamp_is_not_null' FROM sensor_readings WHERE reading_timestamp IS NULL
+  UNION ALL SELECT reading_id, 'calibration_date_is_not_null' FROM sensor_readings WHERE calibration_date IS NULL
+)
+"""
+
+OUT_OF_RANGE_READINGS_SQL = r"""
+SELECT reading_id, rule_name FROM (
+  SELECT reading_id, 'battery_level_is_in_range' AS rule_name FROM sensor_readings WHERE battery_level < 0 OR battery_level > 100
+  UNION ALL SELECT reading_id, 'reading_value_is_not_less_than' FROM sensor_readings WHERE isnan(reading_value) OR reading_value < -50
+  UNION ALL SELECT reading_id, 'reading_value_is_not_greater_than' FROM sensor_readings WHERE isnan(reading_value) OR reading_value > 1000
+)
+"""
+
+FUTURE_READINGS_SQL = r"""
+SELECT reading_id, reading_timestamp FROM sensor_readings WHERE reading_timestamp > TIMESTAMPTZ '2025-07-04 00:00:00+00'
+"""
+
+FILTERED_RANGE_FAILURES_SQL = r"""
+SELECT reading_id, rule_name FROM (
+  SELECT reading_id, 'temperature_in_range' AS rule_name FROM sensor_readings
+   WHERE sensor_type = 'temperature' AND (isnan(reading_value) OR reading_value < 0 OR reading_value > 100)
+  UNION ALL SELECT reading_id, 'pressure_in_range' FROM sensor_readings
+   WHERE sensor_type = 'pressure' AND (isnan(reading_value) OR reading_value < 0 OR reading_value > 10)
+)
+"""
+
+DISALLOWED_VALUES_SQL = r"""
+SELECT 'sensor_readings' AS table_name, CAST(reading_id AS VARCHAR) AS row_key, facility_zone AS value FROM sensor_readings
+ WHERE facility_zone NOT IN ('Zone-A', 'Zone-B', 'Zone-C', 'Zone-D', 'Zone-E', 'Zone-F')
+UNION ALL
+SELECT 'maintenance_records', maintenance_id, maintenance_type FROM maintenance_records
+ WHERE maintenance_type NOT IN ('preventive', 'corrective', 'predictive', 'inspection')
+"""
+
+MALFORMED_IDENTIFIERS_SQL = r"""
+SELECT 'sensor_readings' AS table_name, CAST(reading_id AS VARCHAR) AS row_key, machine_id AS value FROM sensor_readings
+ WHERE NOT regexp_matches(machine_id, '^MCH-\d{3}$')
+UNION ALL
+SELECT 'maintenance_records', maintenance_id, work_order_id FROM maintenance_records
+ WHERE NOT regexp_matches(work_order_id, '^WO-\d+$')
+"""
+
+MISSING_REFERENCES_SQL = r"""
+SELECT 'sensor_readings' AS table_name, CAST(r.reading_id AS VARCHAR) AS row_key, r.sensor_id AS value FROM sensor_readings r
+ WHERE r.sensor_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id)
+UNION ALL
+SELECT 'maintenance_records', m.maintenance_id, m.machine_id FROM maintenance_records m
+ WHERE m.machine_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM machines k WHERE k.machine_id = m.machine_id)
+"""
+
+UNREGISTERED_SENSOR_MACHINE_PAIRS_SQL = r"""
+SELECT r.reading_id, r.sensor_id, r.machine_id FROM sensor_readings r
+ WHERE r.sensor_id IS NOT NULL AND r.machine_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM sensors s WHERE s.sensor_id = r.sensor_id AND s.machine_id = r.machine_id)
+"""
+
+REPEATED_KEYS_SQL = r"""
+SELECT r.reading_id, 'reading_id_is_unique' AS rule_name, c.copies FROM sensor_readings r
+  JOIN (SELECT reading_id, count(*) AS copies FROM sensor_readings GROUP BY reading_id HAVING count(*) > 1) c USING (reading_id)
+UNION ALL
+SELECT r.reading_id, 'sensor_ts_is_unique', c.copies FROM sensor_readings r
+  JOIN (SELECT sensor_id, reading_timestamp, count(*) AS copies FROM sensor_readings
+         WHERE sensor_id IS NOT NULL AND reading_timestamp IS NOT NULL
+         GROUP BY 1, 2 HAVING count(*) > 1) c
+    ON r.sensor_id = c.sensor_id AND r.reading_timestamp = c.reading_timestamp
+"""
