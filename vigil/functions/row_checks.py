@@ -268,7 +268,7 @@ def is_valid_date(column: str, date_format: str = "yyyy-MM-dd") -> Check:
 
     def cond(df, ctx):
         c, _, label = resolve(df, column)
-        parsed = F.try_to_date(c.cast("string"), F.lit(date_format))
+        parsed = F.try_to_date(c.cast("string"), date_format)
         return c.isNotNull() & parsed.isNull(), _msg(label, c, f"is not a valid date ({date_format})")
 
     return row_check("is_valid_date", [column], cond, {"date_format": date_format})
