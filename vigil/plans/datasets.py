@@ -498,3 +498,91 @@ FROM (SELECT DISTINCT machine_id, facility_zone FROM sensor_readings)
 DEDUPLICATED_READINGS_SQL = r"""
 SELECT DISTINCT * FROM sensor_readings
 """
+
+CURRENT_MAINTENANCE_SQL = r"""
+WITH cur AS (
+  SELECT DISTINCT ON (maintenance_id) * FROM maintenance_records ORDER BY maintenance_id, ingest_date DESC),
+c AS (SELECT *, lower(trim(maintenance_type)) AS mtype FROM cur),
+f AS (
+  SELECT maintenance_id, ingest_date, mtype,
+    list_filter([
+      CASE WHEN maintenance_id IS NULL THEN 'maintenance_id_is_not_null' END,
+      CASE WHEN duration_minutes < 0 THEN 'duration_positive' END,
+      CASE WHEN cost < 0 THEN 'cost_positive' END,
+      CASE WHEN machine_id IS NOT NULL AND machine_id NOT IN (SELECT machine_id FROM machines WHERE machine_id IS NOT NULL)
+           THEN 'machine_exists' END
+    ], lambda x: x IS NOT NULL) AS e,
+    list_filter([
+      CASE WHEN mtype NOT IN ('preventive', 'corrective', 'predictive', 'inspection') THEN 'type_in_list' END,
+      CASE WHEN NOT (next_scheduled_date >= maintenance_date) THEN 'next_after_date' END,
+      CASE WHEN NOT regexp_matches(work_order_id, '^WO-\d+$') THEN 'work_order_format' END
+    ], lambda x: x IS NOT NULL) AS w
+  FROM c)
+SELECT maintenance_id, ingest_date, mtype AS maintenance_type,
+  CASE WHEN len(e) = 0 THEN NULL ELSE e END AS error_rules,
+  CASE WHEN len(w) = 0 THEN NULL ELSE w END AS warning_rules,
+  len(e) = 0 AS is_valid
+FROM f
+"""
+
+SNAPSHOT_DIFFERENCES_SQL = r"""
+WITH cur AS (SELECT DISTINCT ON (maintenance_id) * FROM maintenance_records
+             WHERE ingest_date <= DATE '2025-12-31' ORDER BY maintenance_id, ingest_date DESC),
+ref AS (SELECT DISTINCT ON (maintenance_id) * FROM maintenance_records
+        WHERE ingest_date <= DATE '2025-03-31' ORDER BY maintenance_id, ingest_date DESC),
+j AS (
+  SELECT coalesce(c.maintenance_id, r.maintenance_id) AS maintenance_id,
+         r.maintenance_id IS NULL AS row_extra, c.maintenance_id IS NULL AS row_missing,
+         list_filter([
+           CASE WHEN c.cost IS DISTINCT FROM r.cost THEN 'cost' END,
+           CASE WHEN c.duration_minutes IS DISTINCT FROM r.duration_minutes THEN 'duration_minutes' END,
+           CASE WHEN c.machine_id IS DISTINCT FROM r.machine_id THEN 'machine_id' END,
+           CASE WHEN c.maintenance_date IS DISTINCT FROM r.maintenance_date THEN 'maintenance_date' END,
+           CASE WHEN c.maintenance_type IS DISTINCT FROM r.maintenance_type THEN 'maintenance_type' END,
+           CASE WHEN c.next_scheduled_date IS DISTINCT FROM r.next_scheduled_date THEN 'next_scheduled_date' END,
+           CASE WHEN c.parts_list IS DISTINCT FROM r.parts_list THEN 'parts_list' END,
+           CASE WHEN c.safety_check_passed IS DISTINCT FROM r.safety_check_passed THEN 'safety_check_passed' END,
+           CASE WHEN c.work_order_id IS DISTINCT FROM r.work_order_id THEN 'work_order_id' END
+         ], lambda x: x IS NOT NULL) AS changed
+  FROM cur c FULL OUTER JOIN ref r ON c.maintenance_id = r.maintenance_id)
+SELECT maintenance_id, row_extra, row_missing,
+       CASE WHEN row_extra OR row_missing OR len(changed) = 0 THEN NULL ELSE changed END AS changed_columns
+FROM j WHERE row_extra OR row_missing OR len(changed) > 0
+"""
+
+SENSOR_REGISTRY_FAILURES_SQL = r"""
+SELECT r.reading_id, x.rule_name FROM sensor_readings r
+LEFT JOIN sensors s ON r.sensor_id = s.sensor_id,
+LATERAL (SELECT unnest(list_filter([
+  CASE WHEN s.min_threshold IS NOT NULL AND (isnan(r.reading_value) OR r.reading_value < s.min_threshold) THEN 'below_min' END,
+  CASE WHEN s.max_threshold IS NOT NULL AND (isnan(r.reading_value) OR r.reading_value > s.max_threshold) THEN 'above_max' END,
+  CASE WHEN r.machine_id <> s.machine_id THEN 'machine_mismatch' END
+], lambda v: v IS NOT NULL)) AS rule_name) x
+"""
+
+AGGREGATE_BOUNDS_SQL = r"""
+WITH v AS (
+  SELECT CAST(count(*) AS DOUBLE) AS c, CAST(avg(duration_minutes) AS DOUBLE) AS d,
+         CAST(max(cost) AS DOUBLE) AS mx, CAST(avg(cost) AS DOUBLE) AS ac FROM maintenance_records)
+SELECT 'row_count_min' AS rule_name, c AS value, coalesce(c >= 1, true) AS passed FROM v
+UNION ALL SELECT 'avg_duration_max', d, coalesce(d <= 240, true) FROM v
+UNION ALL SELECT 'max_cost_max', mx, coalesce(mx <= 50000, true) FROM v
+UNION ALL SELECT 'avg_cost_min', ac, coalesce(ac >= 100, true) FROM v
+"""
+
+TYPE_P95_SQL = r"""
+SELECT sensor_type, count(v) AS n_values, quantile_cont(v, 0.95) AS p95,
+  coalesce(quantile_cont(v, 0.95) > CASE sensor_type WHEN 'temperature' THEN 100 WHEN 'pressure' THEN 10
+    WHEN 'vibration' THEN 10 WHEN 'humidity' THEN 100 WHEN 'voltage' THEN 260 END, false) AS failed
+FROM (SELECT sensor_type, CASE WHEN NOT isnan(reading_value) THEN reading_value END AS v FROM sensor_readings)
+GROUP BY sensor_type
+"""
+
+FAR_FROM_SENSOR_MEAN_SQL = r"""
+WITH s AS (SELECT sensor_id, avg(v) AS mu, stddev_samp(v) AS sd
+           FROM (SELECT sensor_id, CASE WHEN NOT isnan(reading_value) THEN reading_value END AS v FROM sensor_readings)
+           GROUP BY sensor_id)
+SELECT r.reading_id, r.sensor_id, r.reading_value FROM sensor_readings r
+JOIN s ON r.sensor_id IS NOT DISTINCT FROM s.sensor_id
+WHERE isnan(r.reading_value) OR abs(r.reading_value - s.mu) > 5 * s.sd
+"""

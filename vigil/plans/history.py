@@ -80,3 +80,16 @@ SELECT o.run_id, o.table_name, o.rule_name, o.criticality, o.failed
 FROM o JOIN runs r ON o.run_id = r.run_id
 WHERE r.error_rows > 0.05 * r.input_rows AND o.failed > 0
 """
+
+DOMAIN_ROLLUP_SQL = r"""
+WITH o AS (SELECT DISTINCT ON (run_id, rule_name) * FROM rule_outcomes),
+s AS (SELECT table_name,
+        sum(CASE criticality WHEN 'error' THEN 1.0 WHEN 'warn' THEN 0.25 ELSE 0 END * failed) AS wf,
+        sum(CASE criticality WHEN 'error' THEN 1.0 WHEN 'warn' THEN 0.25 ELSE 0 END * evaluated) AS we
+      FROM o GROUP BY table_name),
+m AS (SELECT DISTINCT ON (run_id, metric_name) * FROM run_metrics),
+d AS (SELECT table_name, arg_max_null(user_metadata['domain'], run_time) AS domain FROM m GROUP BY table_name),
+j AS (SELECT coalesce(d.domain, 'unknown') AS domain, s.table_name, wf, we FROM s LEFT JOIN d USING (table_name))
+SELECT domain, table_name, CASE WHEN sum(we) <> 0 THEN 100.0 * (1 - sum(wf) / sum(we)) END AS score
+FROM j GROUP BY ROLLUP (domain, table_name)
+"""

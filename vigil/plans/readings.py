@@ -483,3 +483,66 @@ SELECT r.reading_id, 'sensor_ts_is_unique', c.copies FROM sensor_readings r
          GROUP BY 1, 2 HAVING count(*) > 1) c
     ON r.sensor_id = c.sensor_id AND r.reading_timestamp = c.reading_timestamp
 """
+
+CROSS_COLUMN_FAILURES_SQL = r"""
+SELECT 'sensor_readings' AS table_name, CAST(reading_id AS VARCHAR) AS row_key, 'calib_dt_gt_reading_ts' AS rule_name
+FROM sensor_readings WHERE calibration_date > CAST(timezone('UTC', reading_timestamp) AS DATE)
+UNION ALL
+SELECT 'maintenance_records', maintenance_id, 'next_after_date' FROM maintenance_records
+WHERE NOT (next_scheduled_date >= maintenance_date)
+"""
+
+PREFIX_SUFFIX_FAILURES_SQL = r"""
+SELECT reading_id, 'firmware_version_not_starts_with_v' AS rule_name FROM sensor_readings WHERE NOT starts_with(firmware_version, 'v')
+UNION ALL
+SELECT reading_id, 'machine_id_ends_with_space' FROM sensor_readings WHERE ends_with(machine_id, ' ')
+"""
+
+NESTED_FIELD_FAILURES_SQL = r"""
+SELECT 'maintenance_records' AS table_name, maintenance_id AS row_key, 'first_part_present' AS rule_name
+FROM maintenance_records WHERE parts_list[1] IS NULL OR parts_list[1] = ''
+UNION ALL
+SELECT 'maintenance_records', maintenance_id, 'parts_no_null_element' FROM maintenance_records
+WHERE list_count(parts_list) < len(parts_list)
+UNION ALL
+SELECT 'run_metrics', run_id, 'domain_present' FROM run_metrics
+WHERE user_metadata['domain'] IS NULL OR user_metadata['domain'] = ''
+"""
+
+RUN_METRICS_SQL = r"""
+WITH f AS (
+  SELECT
+    (sensor_id IS NULL OR sensor_id = '' OR machine_id IS NULL OR machine_id = ''
+      OR coalesce(NOT starts_with(firmware_version, 'v'), false)) AS err,
+    (coalesce(sensor_type = 'temperature' AND (isnan(reading_value) OR reading_value < 0 OR reading_value > 100), false)
+      OR coalesce(NOT regexp_matches(machine_id, '^MCH-\d{3}$'), false)) AS warn,
+    battery_level, reading_value
+  FROM sensor_readings)
+SELECT * FROM (VALUES
+  ('input_row_count', (SELECT CAST(count(*) AS DOUBLE) FROM f)),
+  ('error_row_count', (SELECT CAST(count(*) FILTER (WHERE err) AS DOUBLE) FROM f)),
+  ('warning_row_count', (SELECT CAST(count(*) FILTER (WHERE warn) AS DOUBLE) FROM f)),
+  ('valid_row_count', (SELECT CAST(count(*) FILTER (WHERE NOT err) AS DOUBLE) FROM f)),
+  ('max_battery_level', (SELECT CAST(max(battery_level) AS DOUBLE) FROM f)),
+  ('nan_reading_count', (SELECT CAST(count(*) FILTER (WHERE isnan(reading_value)) AS DOUBLE) FROM f))
+) AS t(metric_name, metric_value)
+"""
+
+ISSUE_BREAKDOWN_SQL = r"""
+WITH c AS (
+  SELECT 'sensor_id_or_machine_id_empty' AS rule_name, 'error' AS criticality, 'sensor_id,machine_id' AS column_names,
+         count(*) FILTER (WHERE sensor_id IS NULL OR sensor_id = '' OR machine_id IS NULL OR machine_id = '') AS issue_count
+  FROM sensor_readings
+  UNION ALL
+  SELECT 'reading_value_is_in_range', 'warn', 'reading_value',
+         count(*) FILTER (WHERE sensor_type = 'temperature' AND (isnan(reading_value) OR reading_value < 0 OR reading_value > 100))
+  FROM sensor_readings
+  UNION ALL
+  SELECT 'machine_id_regex_match', 'warn', 'machine_id', count(*) FILTER (WHERE NOT regexp_matches(machine_id, '^MCH-\d{3}$'))
+  FROM sensor_readings
+  UNION ALL
+  SELECT 'firmware_version_not_starts_with_v', 'error', 'firmware_version', count(*) FILTER (WHERE NOT starts_with(firmware_version, 'v'))
+  FROM sensor_readings)
+SELECT rule_name, criticality, column_names, issue_count, CAST(rank() OVER (ORDER BY issue_count DESC) AS INTEGER) AS rank
+FROM c WHERE issue_count > 0
+"""

@@ -153,3 +153,37 @@ def stream_foreign_key_check(spark: SparkSession, base_dir: str, out_dir: str |
     q = annotated.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).trigger(availableNow=True).start()
     sc._run(q)
     return spark.read.parquet(output).select("reading_id", "sensor_id", F.col("_errors").isNotNull().alias("sensor_missing"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state what the streams above return once all input is processed.
+
+LATE_ARRIVALS_SQL = r"""
+WITH d AS (SELECT ingest_date, max(CASE WHEN reading_timestamp <= TIMESTAMPTZ '2025-07-04 00:00:00+00'
+                                      THEN reading_timestamp END) AS max_ts
+           FROM sensor_readings GROUP BY ingest_date),
+w AS (SELECT ingest_date, max(max_ts) OVER (ORDER BY ingest_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                          - INTERVAL 24 HOURS AS watermark FROM d)
+SELECT r.reading_id, r.ingest_date, coalesce(r.reading_timestamp < w.watermark, false) AS is_late
+FROM sensor_readings r JOIN w USING (ingest_date)
+"""
+
+DAILY_TYPE_MEANS_SQL = r"""
+SELECT time_bucket(INTERVAL 1 DAY, reading_timestamp) AS window_start, sensor_type, count(v) AS n_values, avg(v) AS mean_value,
+  coalesce(avg(v) > CASE sensor_type WHEN 'temperature' THEN 100 WHEN 'pressure' THEN 10 WHEN 'vibration' THEN 10
+                     WHEN 'humidity' THEN 100 WHEN 'voltage' THEN 260 END, false) AS violated
+FROM (SELECT *, CASE WHEN NOT isnan(reading_value) THEN reading_value END AS v FROM sensor_readings
+      WHERE reading_timestamp IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+DAILY_DUPLICATE_IDS_SQL = r"""
+SELECT time_bucket(INTERVAL 1 DAY, reading_timestamp) AS window_start, reading_id, count(*) AS copies
+FROM sensor_readings WHERE reading_timestamp IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+UNKNOWN_SENSORS_SQL = r"""
+SELECT reading_id, sensor_id,
+       sensor_id IS NOT NULL AND sensor_id NOT IN (SELECT sensor_id FROM sensors WHERE sensor_id IS NOT NULL) AS sensor_missing
+FROM sensor_readings
+"""
