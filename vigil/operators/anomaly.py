@@ -1,8 +1,9 @@
 """Robust per-segment anomaly models: median and median absolute deviation.
 
 Training reshapes the chosen features to long rows (segment, feature, value)
-and runs two grouped aggregates: the median per (segment, feature), then the
-median absolute deviation around it.  The model is a small table that is
+and computes two exact grouped medians (distributed, so a large segment is not
+gathered into one task): the median per (segment, feature), then the median
+absolute deviation around it.  The model is a small table that is
 appended to a registry with a version.  Scoring joins each row to its
 segment's model (falling back to a global model for unseen segments) and
 takes the largest robust z-score over the features.
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.operators.quantiles import null_safe_join, exact_percentiles
+
 MAD_TO_SIGMA = 1.4826
 MODEL_SCHEMA = "model_name string, segment string, feature string, version int, center double, scale double, n bigint"
 
@@ -45,22 +48,15 @@ def fit_robust(
     if segment and include_global:
         long = long.unionByName(long.withColumn("segment", F.lit(None).cast("string")))
     keys = ["segment", "feature"]
-    centers = long.groupBy(*keys).agg(
-        F.median("x").alias("center"),
-        F.stddev_samp("x").alias("sd"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    # One row per (segment, feature): far smaller than the data, joined null-safely.
+    stats = long.groupBy(*keys).agg(F.stddev_samp("x").alias("sd"), F.count(F.lit(1)).alias("n"))
+    medians = exact_percentiles(long, keys, "x", [0.5], prefix="center")
+    centers = null_safe_join(stats, medians.select(*keys, F.col("center0").alias("center")), keys)
     c = centers.select(F.col("segment").alias("c_segment"), F.col("feature").alias("c_feature"), "center")
     dev = long.join(
         c, F.col("segment").eqNullSafe(F.col("c_segment")) & (F.col("feature") == F.col("c_feature"))
     ).select("segment", "feature", F.abs(F.col("x") - F.col("center")).alias("d"))
-    mads = dev.groupBy("segment", "feature").agg(F.median("d").alias("mad")).select(
-        F.col("segment").alias("m_segment"), F.col("feature").alias("m_feature"), "mad"
-    )
-    model = centers.join(
-        mads, F.col("segment").eqNullSafe(F.col("m_segment")) & (F.col("feature") == F.col("m_feature"))
-    ).select("segment", "feature", "center", "sd", "n", "mad")
+    mads = exact_percentiles(dev, keys, "d", [0.5], prefix="mad").select(*keys, F.col("mad0").alias("mad"))
+    model = null_safe_join(centers, mads, keys).select("segment", "feature", "center", "sd", "n", "mad")
     scale = F.when(F.col("mad") > 0, F.col("mad") * MAD_TO_SIGMA)
     if stddev_fallback:
         scale = scale.otherwise(F.col("sd"))

@@ -1,8 +1,9 @@
 """Column profiling, rule candidates and data-driven rule suggestions.
 
 Statistics of every column come from one wide aggregate (exact distinct
-counts and percentiles included) and are reshaped to one row per column with
-``inline``.  Only these per-column summaries reach the driver, to turn them
+counts included) and are reshaped to one row per column with ``inline``;
+exact quartiles come from the distributed percentile routine, so a column's
+values are never gathered into one task.  Only these per-column summaries reach the driver, to turn them
 into rule candidates.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.operators.quantiles import exact_percentiles
+
 STATS_SCHEMA = (
     "column_name string, data_type string, row_count bigint, null_count bigint, empty_count bigint, "
     "distinct_count bigint, min string, max string, mean double, stddev double, p25 double, p50 double, p75 double"
@@ -60,13 +63,21 @@ def profile_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> D
             u = _usable(c, dt).cast("double")
             aggs.append(F.avg(u).alias(f"mu{i}"))
             aggs.append(F.stddev_samp(u).alias(f"sd{i}"))
-            aggs.append(F.percentile(u, [0.25, 0.5, 0.75]).alias(f"q{i}"))
     wide = df.agg(*aggs)
+    numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
+    if numeric:
+        long = df.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("double").alias("x")) for c in numeric]))
+        )
+        quartiles = exact_percentiles(long, ["c"], "x", [0.25, 0.5, 0.75])
+        wide = wide.crossJoin(
+            quartiles.groupBy().pivot("c", numeric).agg(F.first(F.array("p0", "p1", "p2")))
+        )
     rows = []
     for i, f in enumerate(fields):
         dt = f.dataType
         ordered = isinstance(dt, ORDERED) and not isinstance(dt, NESTED)
-        numeric = isinstance(dt, T.NumericType)
+        numeric_col = isinstance(dt, T.NumericType)
         rows.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
@@ -77,11 +88,11 @@ def profile_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> D
                 F.col(f"d{i}").cast("bigint").alias("distinct_count"),
                 (_text(F.col(f"lo{i}"), dt) if ordered else F.lit(None).cast("string")).alias("min"),
                 (_text(F.col(f"hi{i}"), dt) if ordered else F.lit(None).cast("string")).alias("max"),
-                (F.col(f"mu{i}") if numeric else F.lit(None).cast("double")).alias("mean"),
-                (F.col(f"sd{i}") if numeric else F.lit(None).cast("double")).alias("stddev"),
-                (F.col(f"q{i}")[0] if numeric else F.lit(None).cast("double")).alias("p25"),
-                (F.col(f"q{i}")[1] if numeric else F.lit(None).cast("double")).alias("p50"),
-                (F.col(f"q{i}")[2] if numeric else F.lit(None).cast("double")).alias("p75"),
+                (F.col(f"mu{i}") if numeric_col else F.lit(None).cast("double")).alias("mean"),
+                (F.col(f"sd{i}") if numeric_col else F.lit(None).cast("double")).alias("stddev"),
+                (F.col(f"`{f.name}`")[0] if numeric_col else F.lit(None).cast("double")).alias("p25"),
+                (F.col(f"`{f.name}`")[1] if numeric_col else F.lit(None).cast("double")).alias("p50"),
+                (F.col(f"`{f.name}`")[2] if numeric_col else F.lit(None).cast("double")).alias("p75"),
             )
         )
     return wide.select(F.inline(F.array(*rows)))
@@ -170,13 +181,19 @@ def suggest_rules(
         aggs.append(F.count(c).alias(f"nn{i}"))
         if isinstance(f.dataType, T.NumericType):
             aggs.append(F.count_if(c >= 0).alias(f"pos{i}"))
-            aggs.append(F.percentile(_usable(c, f.dataType).cast("double"), [tail, 1 - tail]).alias(f"q{i}"))
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.count_if(c == F.upper(c)).alias(f"up{i}"))
             aggs.append(F.count_if(c == F.lower(c)).alias(f"low{i}"))
             aggs.append(F.count_distinct(c).alias(f"d{i}"))
     first = df.agg(*aggs).collect()[0]
     n = first["__rows"]
+    numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
+    tails = {}
+    if numeric:
+        long = df.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("double").alias("x")) for c in numeric]))
+        )
+        tails = {r["c"]: (r["p0"], r["p1"]) for r in exact_percentiles(long, ["c"], "x", [tail, 1 - tail]).collect()}
     out = []
     second: list[Column] = []
     lists = []
@@ -188,7 +205,7 @@ def suggest_rules(
             continue
         if isinstance(f.dataType, T.NumericType):
             out.append((f.name, "non_negative", first[f"pos{i}"] / nn))
-            q = first[f"q{i}"]
+            q = tails.get(f.name)
             if q is not None and q[0] is not None:
                 c = F.col(f"`{f.name}`").cast("double")
                 second.append(F.count_if(c.between(float(q[0]), float(q[1]))).alias(f"in{i}"))

@@ -23,6 +23,7 @@ from vigil.operators.dataset_checks import (
     verdict_check,
 )
 from vigil.operators.keys import dense_surrogate_keys, discover_key, key_sample
+from vigil.operators.quantiles import exact_percentiles, null_safe_join
 from vigil.operators.rules import rule
 from vigil.operators.save import save_results
 from vigil.plans import plant_rules as pr
@@ -227,10 +228,16 @@ def _cap_column() -> F.Column:
 
 
 def percentile_bound_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact 95th percentile per sensor type against the type's cap."""
+    """Exact 95th percentile per sensor type against the type's cap.
+
+    The percentile is computed without gathering a sensor type into one task.
+    """
     readings = read_table(spark, base_dir, "sensor_readings")
-    v = _valid("reading_value")
-    out = readings.groupBy("sensor_type").agg(F.count(v).alias("n_values"), F.percentile(v, 0.95).alias("p95"))
+    types = readings.select("sensor_type").distinct()
+    p95 = exact_percentiles(readings, ["sensor_type"], "reading_value", [0.95])
+    out = null_safe_join(types, p95, ["sensor_type"], "left").select(
+        "sensor_type", F.coalesce(F.col("n"), F.lit(0)).alias("n_values"), F.col("p0").alias("p95")
+    )
     return out.withColumn("failed", F.coalesce(F.col("p95") > _cap_column(), F.lit(False)))
 
 
