@@ -46,6 +46,7 @@ def profile_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> D
     """One row per column: counts, extremes as text, and for numbers mean, stddev and quartiles."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
+    distinct: list[Column] = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         dt = f.dataType
@@ -54,7 +55,7 @@ def profile_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> D
         if isinstance(dt, T.MapType):
             aggs.append(F.lit(None).cast("bigint").alias(f"d{i}"))
         else:
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
+            distinct.append(F.count_distinct(c).alias(f"d{i}"))
         if isinstance(dt, ORDERED) and not isinstance(dt, NESTED):
             u = _usable(c, dt)
             aggs.append(F.min(u).alias(f"lo{i}"))
@@ -63,7 +64,11 @@ def profile_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> D
             u = _usable(c, dt).cast("double")
             aggs.append(F.avg(u).alias(f"mu{i}"))
             aggs.append(F.stddev_samp(u).alias(f"sd{i}"))
+    # Distinct counts get their own aggregate: mixed with the others, Spark's
+    # rewrite would copy every other aggregate's input once per distinct column.
     wide = df.agg(*aggs)
+    if distinct:
+        wide = wide.crossJoin(df.agg(*distinct))
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
     if numeric:
         long = df.select(

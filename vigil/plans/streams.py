@@ -108,11 +108,13 @@ def stream_window_aggregate_check(spark: SparkSession, base_dir: str, out_dir: s
     )
     path = os.path.join(out_dir, "windows")
     sc.windowed_updates(agg, path, os.path.join(out_dir, "_checkpoint"))
-    latest = sc.latest_windows(spark, path, ["window_start", "sensor_type"])
-    return latest.select(
+    latest = sc.latest_windows(spark, path, ["window_start", "sensor_type"]).select(
         "window_start", "sensor_type", "n_values", "mean_value",
         F.coalesce(F.col("mean_value") > _cap(), F.lit(False)).alias("violated"),
     )
+    violating = latest.where("violated").select("window_start", "sensor_type")
+    sc.mark_window_rows(read_table(spark, base_dir, "sensor_readings"), violating, ["sensor_type"], "window_mean_within_cap", os.path.join(out_dir, "quarantine"))
+    return latest
 
 
 def stream_window_duplicates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,7 +130,9 @@ def stream_window_duplicates(spark: SparkSession, base_dir: str, out_dir: str |
     )
     path = os.path.join(out_dir, "windows")
     sc.windowed_updates(counts, path, os.path.join(out_dir, "_checkpoint"))
-    return sc.latest_windows(spark, path, ["window_start", "reading_id"]).where(F.col("copies") > 1)
+    duplicated = sc.latest_windows(spark, path, ["window_start", "reading_id"]).where(F.col("copies") > 1)
+    sc.mark_window_rows(read_table(spark, base_dir, "sensor_readings"), duplicated.select("window_start", "reading_id"), ["reading_id"], "reading_id_unique_in_window", os.path.join(out_dir, "quarantine"))
+    return duplicated
 
 
 def stream_foreign_key_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -240,3 +240,24 @@ def latest_windows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     values = [c for c in df.columns if c not in (*keys, "batch_id")]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, "v.*")
+
+
+def mark_window_rows(
+    rows: DataFrame,
+    windows: DataFrame,
+    keys: Sequence[str],
+    issue: str,
+    quarantine_path: str,
+    event_time: str = "reading_timestamp",
+    window: str = "1 day",
+) -> None:
+    """Write every row that falls in a flagged (window, key) to the quarantine sink.
+
+    ``windows`` holds ``window_start`` and the keys of the flagged windows; it is
+    a verdict table (one row per flagged window), joined to the rows on the
+    window start and keys, so no row is repeated.
+    """
+    tagged = rows.where(F.col(event_time).isNotNull()).withColumn("window_start", F.window(event_time, window)["start"])
+    flagged = tagged.join(windows.select("window_start", *keys).distinct(), ["window_start", *keys], "left_semi")
+    issues = F.array(F.struct(F.lit(issue).alias("name"), F.lit("row belongs to a flagged event-time window").alias("message")))
+    flagged.withColumn("_errors", issues).write.mode("overwrite").parquet(quarantine_path)
