@@ -61,6 +61,10 @@ def flag_rules(df: DataFrame, rules: Sequence[Rule], ctx: RunContext) -> Flagged
     input_columns = tuple(df.columns)
     names = unique_names(rules)
     frame = df
+    # Row checks only need the input's column types: resolving them against the
+    # input itself keeps analysis cheap however many joins the dataset checks
+    # add to ``frame``.
+    probe = df
     projections: list[Column] = []
     specs = []
     for i, (r, name) in enumerate(zip(rules, names)):
@@ -70,8 +74,11 @@ def flag_rules(df: DataFrame, rules: Sequence[Rule], ctx: RunContext) -> Flagged
         if r.check.kind == "dataset" and r.filter:
             frame = frame.withColumn(scope_col, scope)
             scope = F.col(scope_col)
-        prepared = r.check.build(frame, ctx, tag)
-        frame = prepared.frame
+        if r.check.kind == "row":
+            prepared = r.check.build(probe, ctx, tag)
+        else:
+            prepared = r.check.build(frame, ctx, tag)
+            frame = prepared.frame
         violated = scope & F.coalesce(prepared.violated, F.lit(False))
         detail = f"__dqd{i}" if prepared.detail is not None else None
         spec = FlagSpec(r, name, f"__dqv{i}", f"__dqm{i}", f"__dqs{i}", detail)
