@@ -402,6 +402,7 @@ def maintenance_medallion(spark: SparkSession, base_dir: str, out_dir: str | Non
         annotated,
         OutputConfig(os.path.join(out_dir, "silver"), mode="overwrite"),
         OutputConfig(os.path.join(out_dir, "quarantine"), mode="overwrite"),
+        persist=True,
     )
     errors = failed_names(flagged, "error")
     warns = failed_names(flagged, "warn")
