@@ -421,16 +421,28 @@ def maintenance_medallion(spark: SparkSession, base_dir: str, out_dir: str | Non
 KEY_DISCOVERY_TABLES = ["sensors", "machines", "machine_cycles", "maintenance_records", "sensor_readings", "shift_notes"]
 
 
-def key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Smallest identifying column combination (width at most 3) per table."""
+EVIDENCE_SCHEMA = (
+    "table_name string, success boolean, key_columns array<string>, row_count bigint, distinct_count bigint, candidates_checked int"
+)
+
+
+def _write_evidence(spark: SparkSession, rows: list, out_dir: str) -> DataFrame:
+    """Store each discovery's evidence (row count and distinct count of the key)."""
+    evidence = spark.createDataFrame(rows, EVIDENCE_SCHEMA)
+    path = os.path.join(out_dir, "key_evidence")
+    evidence.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def key_discovery(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Smallest identifying column combination (width at most 3) per table, with its evidence."""
     rows = []
     for name in KEY_DISCOVERY_TABLES:
-        df = read_table(spark, base_dir, name)
-        found = discover_key(df)
+        found = discover_key(read_table(spark, base_dir, name))
         cols = list(found.key_columns) if found.success else None
-        rows.append((name, found.success, cols, found.row_count, found.distinct_count))
-    schema = "table_name string, success boolean, key_columns array<string>, row_count bigint, distinct_count bigint"
-    return spark.createDataFrame(rows, schema).select("table_name", "success", "key_columns")
+        rows.append((name, found.success, cols, found.row_count, found.distinct_count, found.candidates_checked))
+    evidence = _write_evidence(spark, rows, out_dir or job_dir(spark, "key_discovery"))
+    return evidence.select("table_name", "success", "key_columns")
 
 
 def key_discovery_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,6 +450,11 @@ def key_discovery_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     maint = read_table(spark, base_dir, "maintenance_records")
     early = maint.where(F.col("ingest_date") <= F.lit(date(2025, 2, 28))).distinct()
     found = discover_key(early)
+    _write_evidence(
+        spark,
+        [("maintenance_records", found.success, list(found.key_columns or []) or None, found.row_count, found.distinct_count, found.candidates_checked)],
+        job_dir(spark, "key_discovery_checks"),
+    )
     if not found.success:
         return spark.createDataFrame([], "maintenance_id string, ingest_date date, key_columns array<string>")
     key = list(found.key_columns)
