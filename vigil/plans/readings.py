@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from vigil.functions import row_checks as rc
 from vigil.operators.annotate import (
     annotate_flagged,
-    count_metrics,
     explode_issues as explode,
     failed_names,
     flag_rules,
