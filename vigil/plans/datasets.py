@@ -375,7 +375,10 @@ def dataset_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     maint = read_table(spark, base_dir, "maintenance_records")
     current = latest_per_key(maint, "maintenance_id", "ingest_date", date(2025, 12, 31))
     earlier = latest_per_key(maint, "maintenance_id", "ingest_date", date(2025, 3, 31))
-    report = compare_report(current, earlier, ["maintenance_id"], exclude_columns=["ingest_date"], check_missing_records=True)
+    # Snapshots hold one row per maintenance_id, so no positional pairing is needed.
+    report = compare_report(
+        current, earlier, ["maintenance_id"], exclude_columns=["ingest_date"], check_missing_records=True, keys_unique=True
+    )
     return report.select("maintenance_id", "row_extra", "row_missing", "changed_columns")
 
 
