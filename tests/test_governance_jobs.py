@@ -54,3 +54,16 @@ def test_regression_report_and_guard(spark):
     with pytest.raises(PermissionError):
         guard_environment("prod")
     assert issubclass(RegressionFailure, AssertionError)
+
+
+def test_daily_runs_are_idempotent(spark, out_dir):
+    from vigil.plans import runs
+
+    base = data_dir("odd")
+    first = sorted(tuple(r) for r in runs.daily_incremental_check(spark, base, out_dir).collect())
+    again = sorted(tuple(r) for r in runs.daily_incremental_check(spark, base, out_dir).collect())
+    assert first == again
+    readings = spark.read.parquet(os.path.join(base, "sensor_readings.parquet"))
+    assert sum(r[1] for r in first) == readings.count()
+    output = spark.read.parquet(os.path.join(out_dir, "output")).count()
+    assert output == sum(r[4] for r in first)
