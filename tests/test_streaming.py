@@ -53,3 +53,14 @@ def test_late_marks_follow_earlier_days(spark, out_dir):
     marked = sc.mark_late(df, os.path.join(out_dir, "state"), "reading_timestamp", "ingest_date", timedelta(hours=24), None)
     got = {r["id"]: r["is_late"] for r in marked.collect()}
     assert got == {1: False, 2: False, 3: True, 4: False, 5: True, 6: False}
+
+
+def test_check_and_save_restart_keeps_one_copy(spark, out_dir):
+    base = data_dir("odd")
+    paths = [os.path.join(out_dir, p) for p in ("output", "quarantine", "metrics", "ckpt")]
+    for _ in range(2):
+        sc.check_and_save_stream(streams.readings_stream(spark, base), pr.sensor_stream_rules(), pr.plant_context(), *paths)
+    readings = spark.read.parquet(os.path.join(base, "sensor_readings.parquet"))
+    assert spark.read.parquet(paths[0]).count() == readings.count()
+    totals = {r[0]: r[1] for r in spark.read.parquet(paths[2]).groupBy("metric_name").sum("metric_value").collect()}
+    assert totals["input_row_count"] == readings.count()
