@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from vigil.sources.io import job_dir, scratch_root
+from vigil.sources.io import job_dir
 
 #: Odd multiplier of the polynomial word-window hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -22,12 +22,14 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there.
+    """Write ``df`` to the session's shared scratch folder and read it from there.
 
-    Later steps then survive the loss of any executor without repeating the work.
+    Later steps then survive the loss of any executor without repeating the work, start from a short
+    plan, and read only the columns they need.  The files stay, since the result is read lazily.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+    path = job_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -92,16 +94,6 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(32))
 
 
-def store_files(df: DataFrame, job: str) -> DataFrame:
-    """Like ``store``, in compressed columnar files: for rows that carry texts.
-
-    The files stay in the shared scratch folder, since the result may be read at any later time.
-    """
-    path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def settle_repeats(hashes: Sequence[np.ndarray], copies: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
     """Which hashes of a batch occur in it twice or more, per row, and a list of those hashes.
 

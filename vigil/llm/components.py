@@ -11,16 +11,17 @@ from vigil.llm.common import store
 def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link each node's neighbours (``both_ways``: the larger ones only) and itself to its smallest neighbour.
 
-    The smallest neighbours are added up first and joined back, so that the links of one very well
-    connected node spread over many tasks.
+    A node may be the smaller end of very many links, so there the smallest neighbours are found
+    first and joined back, which spreads one node's links over many tasks.  It is the larger end of
+    few: each round leaves a node at most as many as it had neighbours at the start.
     """
     if both_ways:
         links = links.union(links.select("b", "a"))
-    near = store(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
-    joined = links.join(near, "a")
-    if both_ways:
+        near = store(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
+        joined = links.join(near, "a")
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(near.select("a", "least"))
+    rows = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.collect_set("b").alias("near"))
+    return rows.select(F.explode(F.concat("near", F.array("a"))).alias("a"), F.col("least").alias("b"))
 
 
 def components(links: DataFrame, most_rounds: int = 100) -> DataFrame:
@@ -31,14 +32,12 @@ def components(links: DataFrame, most_rounds: int = 100) -> DataFrame:
     until the graph is made of stars; the number of rounds grows with the logarithm of its size.
     """
     a, b = links.columns
-    high, low = F.greatest(a, b).alias("a"), F.least(a, b).alias("b")
-    now = store(links.select(high, low).where("a <> b").distinct())
-    state = None
+    now = store(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct())
+    sums = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    state = sums(now)
     for _ in range(most_rounds):
         now = store(_to_smallest(_to_smallest(now, True).where("a <> b").distinct(), False).where("a <> b").distinct())
-        before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        before, state = state, sums(now)
         if state == before:
-            break
-    else:
-        raise RuntimeError(f"the links did not settle in {most_rounds} rounds")
-    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
+    raise RuntimeError(f"the links did not settle in {most_rounds} rounds")

@@ -181,9 +181,12 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "
         column = table["_shingles"].combine_chunks()
         values = [x.values.to_numpy().view(np.uint64) for x in column]
         across = table["i"][0].as_py() != table["j"][0].as_py()
-        links = list(similar_sets(values, percent, table["_part"].to_numpy() == table["i"][0].as_py() if across else None))
-        ends = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+        group = np.arange(len(ids))
+        for a, b in similar_sets(values, percent, table["_part"].to_numpy() == table["i"][0].as_py() if across else None):
+            low, high = sorted((group[a], group[b]))
+            group[group == high] = low
+        linked = np.flatnonzero(group != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[group[linked]]})
 
     dealt = sets.select("_set", "_part", "_shingles", F.explode("_tasks").alias("_task")).select("_set", "_part", "_shingles", "_task.*")
     linked = store(components(dealt.groupBy("group", "i", "j").applyInArrow(search, "a:bigint,b:bigint")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import as_bytes, found_elsewhere, settle_repeats, store, store_files, window_hashes, word_hashes
+from vigil.llm.common import as_bytes, found_elsewhere, settle_repeats, store, window_hashes, word_hashes
 
 PHRASE = 8
 
@@ -145,7 +145,7 @@ def find_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text: s
             yield _with_lists({name: taken[name] for name in ("_row", "_text_id", "_text")}, positions, hashes, copies)
 
     candidates = named.drop("_id").join(store(seeds), "_text_id").withColumn("_row", F.monotonically_increasing_id())
-    looked_up = store_files(candidates.mapInArrow(look_up, f"_row:bigint,_text_id:bigint,_text:string,{LISTS}"), "repeats")
+    looked_up = store(candidates.mapInArrow(look_up, f"_row:bigint,_text_id:bigint,_text:string,{LISTS}"))
     elsewhere = found_elsewhere(looked_up, "_row")
 
     @F.arrow_udf("struct<n_removed:bigint,digest:binary,kept_text:string>")
