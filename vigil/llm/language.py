@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from vigil.llm.common import bounded_sample, store
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 UNKNOWN = "und"
-#: Distinct unseen words whose scores a worker keeps before it starts afresh.
-CACHE_ROWS = 200_000
+#: Distinct strings whose scores a worker keeps before it starts afresh.
+CACHE_ROWS = 600_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class LanguageModel:
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
 
+    @cached_property
+    def scorer(self) -> Scorer:
+        """The worker's scorer, which all its tasks share."""
+        return Scorer(self)
+
 
 def _grams(word: str, size: int) -> list[str]:
     padded = f" {word} " if size > 1 else word
@@ -46,7 +52,7 @@ def _log_shares(counts: dict[str, np.ndarray], smoothing: float) -> dict[str, np
     return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32)))
 
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most_docs: int = 10_000, most_words: int = 50_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most_docs: int = 3_000, most_words: int = 50_000) -> LanguageModel:
     """Count the words of a sample of about ``most_docs`` labelled documents and keep the ``most_words`` commonest.
 
     Commonest means the largest share of a language, so that rare languages keep theirs.
@@ -74,42 +80,60 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 
 
 class Scorer:
-    """Scores texts with one model, remembering the words it has met."""
+    """Scores texts with one model, remembering the strings between spaces that it has met."""
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
+        self.gram_at = {gram: k for k, gram in enumerate(model.grams, 1)}
+        self.gram_rows = np.array([np.zeros(len(model.languages)), *model.grams.values()], np.float32)
         self.forget()
 
     def forget(self) -> None:
         self.rows = np.zeros((CACHE_ROWS, len(self.model.languages)), np.float32)
         self.at: dict[str, int] = {}
+        self.next = 1  # row 0 is for strings without a letter
 
-    def word(self, word: str) -> np.ndarray:
-        if (known := self.model.words.get(word)) is not None:
-            return known
+    def fallback(self, word: str) -> list[int]:
+        """The known n-grams of the greatest length of which the word has any."""
         for size in range(LONGEST_GRAM, 0, -1):
-            if found := [g for x in _grams(word, size) if (g := self.model.grams.get(x)) is not None]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.model.languages), np.float32)
-
-    def row(self, word: str) -> int:
-        at = len(self.at)
-        self.rows[at] = self.word(word)
-        self.at[word] = at
-        return at
+            if found := [at for x in _grams(word, size) if (at := self.gram_at.get(x))]:
+                return found
+        return [0]
+
+    def learn(self, strings: Collection[str]) -> None:
+        """Work out the rows of strings not met before."""
+        grams: list[int] = []
+        starts: list[int] = []
+        owners: list[int] = []
+        for string in strings:
+            words = WORD.findall(string.lower())
+            self.at[string] = self.next if words else 0
+            for word in words:
+                if (known := self.model.words.get(word)) is not None:
+                    self.rows[self.next] += known
+                else:
+                    starts.append(len(grams))
+                    owners.append(self.next)
+                    grams += self.fallback(word)
+            self.next += bool(words)
+        if grams:
+            sums = np.add.reduceat(self.gram_rows[grams], starts, axis=0)
+            np.add.at(self.rows, owners, sums / np.diff([*starts, len(grams)])[:, None])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without a letter."""
-        words = WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.model.languages))
-        for start in range(0, len(words), CACHE_ROWS // 2):
-            part = words[start : start + CACHE_ROWS // 2]
-            if len(self.at) + len(part) > CACHE_ROWS:
+        strings = (text or "").split()
+        total, letters = np.zeros(len(self.model.languages)), False
+        for start in range(0, len(strings), CACHE_ROWS // 2):
+            part = strings[start : start + CACHE_ROWS // 2]
+            if self.next + len(part) >= CACHE_ROWS:
                 self.forget()
-            known = self.at
-            total += self.rows[[known[w] if w in known else self.row(w) for w in part]].sum(axis=0, dtype=float)
+            self.learn(set(part).difference(self.at))
+            rows = list(map(self.at.__getitem__, part))
+            letters = letters or any(rows)
+            total += self.rows[rows].sum(axis=0, dtype=float)
+        if not letters or not len(total):
+            return UNKNOWN, 0.0
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.model.languages[best], float(odds[best] / odds.sum())
@@ -118,13 +142,10 @@ class Scorer:
 def language_of(model: LanguageModel, spark_context) -> Callable[[str], Column]:
     """A function that maps a text column to a struct of ``lang`` and ``score``."""
     shared = spark_context.broadcast(model)
-    scorers: list[Scorer] = []
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        if not scorers:
-            scorers.append(Scorer(shared.value))
-        found = [scorers[0].predict(t) for t in texts.to_pylist()]
+        found = [shared.value.scorer.predict(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     return predict

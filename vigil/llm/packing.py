@@ -7,10 +7,12 @@ how many pieces of each length; a piece takes the slot of its rank among the pie
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +23,74 @@ from vigil.llm.common import store
 
 SEPARATOR = (0).to_bytes(4, "little")
 #: Space-separated strings whose ids a worker keeps, and pieces of one length that one task numbers on average.
-CACHE_STRINGS, BLOCK_ROWS = 1_000_000, 20_000
+CACHE_STRINGS, BLOCK_ROWS = 800_000, 20_000
 
 
 class SpaceTokenizer:
-    """Ids of a tokenizer that never joins characters across a space, remembered per string between spaces."""
+    """Ids of a byte-pair tokenizer that lower-cases and never joins characters across a space.
+
+    Most strings between spaces are Latin letters with punctuation behind them, which such a
+    tokenizer cuts in two; each part goes straight to its merge rules.  All others take the
+    tokenizer's full path.  Strings met before are remembered.
+    """
+
+    STRING = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}  # how the model writes ß to ÿ
+        self.forget()
+
+    def forget(self) -> None:
+        self.strings: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def part(self, part: str) -> bytes:
+        """Ids of a run of lower-case letters, or of punctuation."""
+        if (known := self.parts.get(part)) is None:
+            tokens = self.model.tokenize(part.translate(self.spelling))
+            known = self.parts[part] = array("I", [x.id for x in tokens]).tobytes()
+        return known
+
+    def string(self, string: str) -> bytes:
+        if found := self.STRING.fullmatch(string):
+            return self.part(found[1].lower()) + self.part(found[2])
+        return array("I", self.tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text and the separator, as little-endian unsigned 32-bit numbers."""
         strings = (text or "").replace("\n", " ").split(" ")
-        if len(self.known) > CACHE_STRINGS:
-            self.known = {"": b""}
-        known = self.known
-        if fresh := list(set(strings).difference(known)):
-            for string, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                known[string] = np.array(found.ids, "<u4").tobytes()
+        if len(self.strings) > CACHE_STRINGS:
+            self.forget()
+        known = self.strings
+        for string in set(strings).difference(known):
+            known[string] = self.string(string)
         return b"".join(map(known.__getitem__, strings)) + SEPARATOR
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> SpaceTokenizer:
+    """One tokenizer per worker, with what it remembers, for all tasks."""
+    return SpaceTokenizer(path)
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
     A document's ids end with the separator 0.  Only documents of more than ``most`` ids are cut,
     into pieces of ``most``; the last may be shorter.  A null text counts as empty: one separator.
     """
-    tokenizers: list[SpaceTokenizer] = []
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        if not tokenizers:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizers.append(SpaceTokenizer(tokenizer_path))
+        tokenizer = shared_tokenizer(tokenizer_path)
         rows, ends = [], [0]
         for text in texts.to_pylist():
-            ids = tokenizers[0].ids(text)
+            ids = tokenizer.ids(text)
             for piece, at in enumerate(range(0, len(ids), 4 * most)):
                 part = ids[at : at + 4 * most]
                 rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))

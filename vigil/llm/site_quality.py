@@ -55,7 +55,7 @@ def classify_quality(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    most_docs: int = 20_000,
+    most_docs: int = 10_000,
     threshold: float = 0.5,
 ) -> DataFrame:
     """Return every document's ``key`` and ``levels`` with ``score`` (probability of being good) and ``kept``.

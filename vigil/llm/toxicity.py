@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def build_trie(terms: Iterable[str], stems: Iterable[str]) -> dict:
 
 
 def within_one_edit(trie: dict, word: str) -> bool:
-    """Whether a whole term of the trie is at most one insertion, deletion, change or swap away from ``word``.
+    """Whether a whole term of the trie is at most one insertion, deletion or change away from ``word``.
 
     The automaton's states are positions in ``word`` with the edits spent; only branches of the
     trie on which a state survives are followed.
@@ -64,9 +65,7 @@ def within_one_edit(trie: dict, word: str) -> bool:
                     stack.append((below, at, True))
                     if at < n:
                         stack.append((below, at + 1, True))
-            if at + 1 < n and word[at] != word[at + 1] and (below := node.get(word[at + 1], {}).get(word[at])):
-                stack.append((below, at + 2, True))
-    return False
+        return False
 
 
 @dataclass(frozen=True)
@@ -80,6 +79,29 @@ class ToxicityModel:
     clean_rate: float = 0.0001
     prior: float = 0.1
 
+    @cached_property
+    def matcher(self) -> Matcher:
+        """The worker's matcher, which all its tasks share."""
+        return Matcher(self)
+
+
+def quoted_strings(text: str) -> set[int]:
+    """Which strings between spaces stand inside quotation marks that open and close on one line, close together."""
+    quoted: set[int] = set()
+    at = 0
+    for line in text.split("\n"):
+        strings, opened = line.split(), None
+        for k, string in enumerate(strings):
+            for _ in MARKS.findall(string):
+                if opened is None:
+                    opened = k
+                else:
+                    if k - opened <= 2 * CONTEXT:
+                        quoted.update(range(at + opened, at + k + 1))
+                    opened = None
+        at += len(strings)
+    return quoted
+
 
 class Matcher:
     """Looks words up in one model's lexicon, remembering the words it has met."""
@@ -87,7 +109,11 @@ class Matcher:
     def __init__(self, model: ToxicityModel) -> None:
         self.model = model
         self.exact = build_trie(model.terms, model.stems)
-        self.fuzzy = build_trie([t for t in model.terms if len(t) >= LEAST_FUZZY], [])
+        fuzzy = sorted(t for t in model.terms if len(t) >= LEAST_FUZZY)
+        self.fuzzy = build_trie(fuzzy, [])
+        # One edit leaves the first or the second half of a term as it was.
+        halves = [f"{re.escape(t[: len(t) // 2])}|.*{re.escape(t[len(t) // 2 :])}$" for t in fuzzy]
+        self.may_match = re.compile("|".join(halves) or r"(?!)").match
         self.met: dict[str, float] = {}
 
     def worth(self, word: str) -> float:
@@ -99,36 +125,28 @@ class Matcher:
                 break
         if node is not None and (STEM in node or END in node):
             return 1.0
-        if len(word) < LEAST_FUZZY or word in self.model.clean:
+        if len(word) < LEAST_FUZZY or not self.may_match(word) or word in self.model.clean:
             return 0.0
         return MISSPELLED * within_one_edit(self.fuzzy, word)
 
     def hits(self, text: str | None) -> tuple[float, int]:
-        """What the hits in a text are worth by their context, and its number of words."""
-        lowered = (text or "").lower()
-        words = WORD.findall(lowered)
+        """What the hits in a text are worth by their context, and its number of strings between spaces."""
+        strings = (text or "").split()
         if len(self.met) > CACHE_ROWS:
             self.met.clear()
         met = self.met
-        for word in set(words).difference(met):
-            met[word] = self.worth(word)
-        found = [k for k, w in enumerate(words) if met[w]]
-        if not found:
-            return 0.0, len(words)
-        quoted = set()
-        if MARKS.search(lowered):  # a word is quoted if an odd number of marks stands before it on its line
-            at = 0
-            for line in lowered.split("\n"):
-                for k, part in enumerate(pieces := MARKS.split(line)):
-                    count = len(WORD.findall(part))
-                    if k % 2 and k < len(pieces) - 1 and count <= 2 * CONTEXT:
-                        quoted.update(range(at, at + count))
-                    at += count
+        for string in set(strings).difference(met):
+            met[string] = max(map(self.worth, WORD.findall(string.lower())), default=0.0)
+        worths = list(map(met.__getitem__, strings))
+        if not any(worths):
+            return 0.0, len(strings)
+        found = [k for k, worth in enumerate(worths) if worth]
+        quoted = quoted_strings(text or "") if MARKS.search(text or "") else frozenset()
         total = 0.0
         for k, at in enumerate(found):
             near = k > 0 and at - found[k - 1] <= CONTEXT or k + 1 < len(found) and found[k + 1] - at <= CONTEXT
-            total += met[words[at]] * (QUOTED if at in quoted else CLUSTERED if near else 1.0)
-        return total, len(words)
+            total += worths[at] * (QUOTED if at in quoted else CLUSTERED if near else 1.0)
+        return total, len(strings)
 
     def probability(self, hits: float, words: int) -> float:
         """How likely a text of so many words with hits of that worth is toxic."""
@@ -137,7 +155,7 @@ class Matcher:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", most_docs: int = 10_000, ratio: float = 15.0) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", most_docs: int = 4_000, ratio: float = 15.0) -> ToxicityModel:
     """Learn the lexicon and the hit rates from a sample of about ``most_docs`` labelled documents.
 
     ``ratio`` is how many times likelier an entry must be in a toxic document than in a clean one.
@@ -174,7 +192,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     @F.arrow_udf("boolean")
     def misspelled(column: pa.Array) -> pa.Array:
-        matcher = Matcher(shared.value)
+        matcher = shared.value.matcher
         return pa.array([matcher.worth(w) == MISSPELLED for w in column.to_pylist()], pa.bool_())
 
     lookalikes = words.where("clean > 0").where(misspelled("term")).orderBy(F.desc("clean"), "term").limit(50_000)
@@ -188,15 +206,12 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 def hits_of(model: ToxicityModel, spark_context):
     """A function that maps a text column to a struct of ``hits``, ``words`` and ``score``."""
     shared = spark_context.broadcast(model)
-    matchers: list[Matcher] = []
 
     @F.arrow_udf("struct<hits:double,words:bigint,score:double>")
     def measure(texts: pa.Array) -> pa.Array:
-        if not matchers:
-            matchers.append(Matcher(shared.value))
-        values = texts.to_pylist()
-        counted = [matchers[0].hits(t) for t in values]
-        scores = [matchers[0].probability(*x) for x in counted]
+        matcher = shared.value.matcher
+        counted = [matcher.hits(t) for t in texts.to_pylist()]
+        scores = [matcher.probability(*x) for x in counted]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in counted], pa.float64()), pa.array([x[1] for x in counted], pa.int64()), pa.array(scores, pa.float64())], ["hits", "words", "score"])
 
     return measure
