@@ -23,7 +23,7 @@ from vigil.llm.common import store
 
 SEPARATOR = (0).to_bytes(4, "little")
 #: Space-separated strings whose ids a worker keeps, and pieces of one length that one task numbers on average.
-CACHE_STRINGS, BLOCK_ROWS = 800_000, 20_000
+CACHE_STRINGS, BLOCK_ROWS = 500_000, 20_000
 
 
 class SpaceTokenizer:
