@@ -6,7 +6,8 @@ A word is a run of bytes other than space and the controls 0x09 to 0x0D, which i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from xxhash import xxh3_64_intdigest
 
 from vigil.sources.io import job_dir
 
+T = TypeVar("T")
+
 #: Odd multiplier of the polynomial word-window hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -50,6 +53,17 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1_000_000)) < int(1_000_000 * most / rows))
 
 
+_held: list = [None, None]
+
+
+def worker_state(key: object, make: Callable[[], T]) -> T:
+    """The one object that a worker keeps from task to task; asking with a new key replaces it."""
+    if _held[0] != key:
+        _held[:] = None, None  # free the old one before the new one is made
+        _held[:] = key, make()
+    return _held[1]
+
+
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column."""
     return column.cast(pa.large_binary()).to_pylist()

@@ -10,20 +10,20 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import cached_property
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample, store
+from vigil.llm.common import bounded_sample, store, worker_state
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 #: Distinct strings whose scores a worker keeps before it starts afresh.
-CACHE_ROWS = 600_000
+CACHE_ROWS = 300_000
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,6 @@ class LanguageModel:
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
 
-    @cached_property
-    def scorer(self) -> Scorer:
-        """The worker's scorer, which all its tasks share."""
-        return Scorer(self)
-
 
 def _grams(word: str, size: int) -> list[str]:
     padded = f" {word} " if size > 1 else word
@@ -141,11 +136,12 @@ class Scorer:
 
 def language_of(model: LanguageModel, spark_context) -> Callable[[str], Column]:
     """A function that maps a text column to a struct of ``lang`` and ``score``."""
-    shared = spark_context.broadcast(model)
+    shared, name = spark_context.broadcast(model), uuid4().hex
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.scorer.predict(t) for t in texts.to_pylist()]
+        scorer = worker_state(name, lambda: Scorer(shared.value))
+        found = [scorer.predict(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     return predict

@@ -12,18 +12,17 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.common import store
+from vigil.llm.common import store, worker_state
 
 SEPARATOR = (0).to_bytes(4, "little")
 #: Space-separated strings whose ids a worker keeps, and pieces of one length that one task numbers on average.
-CACHE_STRINGS, BLOCK_ROWS = 500_000, 20_000
+CACHE_STRINGS, BLOCK_ROWS = 300_000, 20_000
 
 
 class SpaceTokenizer:
@@ -72,12 +71,6 @@ class SpaceTokenizer:
         return b"".join(map(known.__getitem__, strings)) + SEPARATOR
 
 
-@lru_cache(maxsize=1)
-def shared_tokenizer(path: str) -> SpaceTokenizer:
-    """One tokenizer per worker, with what it remembers, for all tasks."""
-    return SpaceTokenizer(path)
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
@@ -87,7 +80,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: s
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        tokenizer = shared_tokenizer(tokenizer_path)
+        tokenizer = worker_state(tokenizer_path, lambda: SpaceTokenizer(tokenizer_path))
         rows, ends = [], [0]
         for text in texts.to_pylist():
             ids = tokenizer.ids(text)

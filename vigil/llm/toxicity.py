@@ -13,13 +13,13 @@ import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample, store
+from vigil.llm.common import bounded_sample, store, worker_state
 
 WORD = re.compile(r"[^\W\d_]+")
 MARKS = re.compile(r"[\"“”«»„]")
@@ -27,7 +27,7 @@ MARKS = re.compile(r"[\"“”«»„]")
 LEAST_STEM, LEAST_FUZZY = 3, 5
 #: Words on either side of a hit that make up its context, and what a hit is worth by context.
 CONTEXT, QUOTED, MISSPELLED, CLUSTERED = 12, 0.25, 0.5, 1.25
-CACHE_ROWS = 500_000
+CACHE_ROWS = 300_000
 END, STEM = "", "*"
 
 
@@ -65,7 +65,7 @@ def within_one_edit(trie: dict, word: str) -> bool:
                     stack.append((below, at, True))
                     if at < n:
                         stack.append((below, at + 1, True))
-        return False
+    return False
 
 
 @dataclass(frozen=True)
@@ -79,11 +79,6 @@ class ToxicityModel:
     clean_rate: float = 0.0001
     prior: float = 0.1
 
-    @cached_property
-    def matcher(self) -> Matcher:
-        """The worker's matcher, which all its tasks share."""
-        return Matcher(self)
-
 
 def quoted_strings(text: str) -> set[int]:
     """Which strings between spaces stand inside quotation marks that open and close on one line, close together."""
@@ -188,11 +183,11 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     stems = {s for s in found if not any(s[:n] in found for n in range(LEAST_STEM, len(s)))}
     model = ToxicityModel(frozenset(terms), frozenset(stems))
 
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared, name = labelled.sparkSession.sparkContext.broadcast(model), uuid4().hex
 
     @F.arrow_udf("boolean")
     def misspelled(column: pa.Array) -> pa.Array:
-        matcher = shared.value.matcher
+        matcher = worker_state(name, lambda: Matcher(shared.value))
         return pa.array([matcher.worth(w) == MISSPELLED for w in column.to_pylist()], pa.bool_())
 
     lookalikes = words.where("clean > 0").where(misspelled("term")).orderBy(F.desc("clean"), "term").limit(50_000)
@@ -205,11 +200,11 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
 def hits_of(model: ToxicityModel, spark_context):
     """A function that maps a text column to a struct of ``hits``, ``words`` and ``score``."""
-    shared = spark_context.broadcast(model)
+    shared, name = spark_context.broadcast(model), uuid4().hex
 
     @F.arrow_udf("struct<hits:double,words:bigint,score:double>")
     def measure(texts: pa.Array) -> pa.Array:
-        matcher = shared.value.matcher
+        matcher = worker_state(name, lambda: Matcher(shared.value))
         counted = [matcher.hits(t) for t in texts.to_pylist()]
         scores = [matcher.probability(*x) for x in counted]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in counted], pa.float64()), pa.array([x[1] for x in counted], pa.int64()), pa.array(scores, pa.float64())], ["hits", "words", "score"])
