@@ -11,7 +11,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -53,6 +53,17 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1_000_000)) < int(1_000_000 * most / rows))
 
 
+def send_few_texts(spark: SparkSession, rows: int = 2_000) -> None:
+    """Let the session send at most ``rows`` rows at once to Python workers.
+
+    Spark's usual 10,000 rows take hundreds of megabytes in an executor when they hold whole texts.
+    The setting stays, since the caller's table is computed later.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 _held: list = [None, None]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import store
+from vigil.llm.common import send_few_texts, store
 from vigil.llm.measures import FIELDS, text_measures
 
 
@@ -49,6 +49,7 @@ def judge_documents(
     Null and empty texts have no words and fail.  Documents without a host form a host of their
     own.  Columns of ``docs`` named like a result column are replaced.
     """
+    send_few_texts(docs.sparkSession)
     carried = [c for c in docs.columns if c not in {text, host, *FIELDS, "base_failed", "flawed", "host_rate", "kept"}]
     measured = docs.select(*carried, F.col(host).alias("_host"), text_measures(text).alias("_m")).select(*carried, "_host", "_m.*")
     short = F.col("n_words") < min_words

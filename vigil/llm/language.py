@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample, store, worker_state
+from vigil.llm.common import bounded_sample, send_few_texts, store, worker_state
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
@@ -153,6 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     Null texts and texts without a letter get ``und`` and 0, as does every text if the model
     learned from no document.
     """
+    send_few_texts(docs.sparkSession)
     found = language_of(model, docs.sparkSession.sparkContext)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, found(text).alias("_found")).select(*kept, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))

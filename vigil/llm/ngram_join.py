@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import as_bytes, store, window_hashes, word_hashes
+from vigil.llm.common import as_bytes, send_few_texts, store, window_hashes, word_hashes
 from vigil.llm.components import components
 
 BANDS, ROWS = 30, 3
@@ -113,6 +113,7 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "
     holds all rows that links connect and is named after its smallest key.  Rows without a word link
     with nothing.  Rows with a null key count as links but name no component.
     """
+    send_few_texts(docs.sparkSession)
     id_type = docs.schema[key].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.common import store, worker_state
+from vigil.llm.common import send_few_texts, store, worker_state
 
 SEPARATOR = (0).to_bytes(4, "little")
 #: Space-separated strings whose ids a worker keeps, and pieces of one length that one task numbers on average.
@@ -78,6 +78,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: s
     into pieces of ``most``; the last may be shorter.  A null text counts as empty: one separator.
     """
 
+    send_few_texts(docs.sparkSession)
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         tokenizer = worker_state(tokenizer_path, lambda: SpaceTokenizer(tokenizer_path))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample
+from vigil.llm.common import bounded_sample, send_few_texts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -154,6 +154,7 @@ def main_text(page: str | None, weights: Mapping[str, float] = MappingProxyType(
 def extract_pages(pages: DataFrame, weights: Mapping[str, float], page: str = "html") -> DataFrame:
     """Replace the page column by ``text`` and ``n_chars``, its code points; null and empty pages give an empty text."""
 
+    send_few_texts(pages.sparkSession)
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
         return pa.array([main_text(x, weights) for x in column.to_pylist()], pa.string())

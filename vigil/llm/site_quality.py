@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample, store
+from vigil.llm.common import bounded_sample, send_few_texts, store
 from vigil.llm.host_rules import beta_prior
 from vigil.llm.measures import text_measures
 
@@ -65,6 +65,7 @@ def classify_quality(
     ``levels`` go from host to section; a null level is a level value of its own.  Null texts count
     as empty.  Without labels of both kinds every document scores 0.5 and is kept.
     """
+    send_few_texts(docs.sparkSession)
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_id")).agg(F.min(label).cast("int").alias("_y"))
     measured = docs.select(key, *levels, text_measures(text).alias("_m")).select(key, *levels, F.array(*evidence()).alias("_x"))
     judged = store(measured.join(known, F.col(key) == F.col("_id"), "left").drop("_id"))

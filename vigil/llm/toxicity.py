@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample, store, worker_state
+from vigil.llm.common import bounded_sample, send_few_texts, store, worker_state
 
 WORD = re.compile(r"[^\W\d_]+")
 MARKS = re.compile(r"[\"“”«»„]")
@@ -217,6 +217,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
 
     Null and empty texts have no hits and score below the share of toxic documents.
     """
+    send_few_texts(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
     scored = docs.select(*kept, hits_of(model, docs.sparkSession.sparkContext)(text).alias("_found"))
     return scored.select(*kept, F.col("_found.score").alias("score"), (F.col("_found.score") >= threshold).cast("int").alias("predicted"))
