@@ -21,55 +21,57 @@ from vigil.operators.rules import RuleDefinitionError, RunContext, rule, rules_f
 
 CTX = RunContext.create(now=dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), run_id="run-1", user_metadata={"job": "nightly"})
 
-# Made-up user rows, with a NULL id, an empty country and out-of-range ages.
-USERS = [
-    (1, 23, "Germany"),
-    (2, 30, "France"),
-    (3, 16, "Germany"),
-    (None, 29, "France"),
-    (4, 29, ""),
-    (5, 23, "Italy"),
-    (6, 123, "France"),
-    (2, 23, "Germany"),
+# Tank levels made up for these tests: one tank without a number, one without a fluid, two levels out of range.
+TANKS = [
+    (70, 55, "brine"),
+    (71, 97, "water"),
+    (None, 40, "water"),
+    (73, 9, "brine"),
+    (74, 61, "acid"),
+    (75, 88, ""),
+    (76, 60, "water"),
+    (77, 310, "water"),
+    (71, 42, "brine"),
+    (78, 35, "brine"),
 ]
-SCHEMA = "id long, age long, country string"
+SCHEMA = "tank long, level long, fluid string"
 
 
 def code_rules():
     return [
-        rule(rc.is_not_null("id"), "error"),
-        rule(rc.is_in_range("age", 18, 120), "warn"),
-        rule(rc.is_not_null_and_not_empty("country"), "error"),
-        rule(rc.is_in_list("country", ["Germany", "France"]), "warn"),
+        rule(rc.is_not_null("tank"), "error"),
+        rule(rc.is_in_range("level", 18, 120), "warn"),
+        rule(rc.is_not_null_and_not_empty("fluid"), "error"),
+        rule(rc.is_in_list("fluid", ["water", "brine"]), "warn"),
     ]
 
 
 def test_annotation_keeps_rows_and_splits(spark):
-    df = spark.createDataFrame(USERS, SCHEMA)
+    df = spark.createDataFrame(TANKS, SCHEMA)
     annotated = annotate(df, code_rules(), CTX)
-    assert annotated.count() == len(USERS)
+    assert annotated.count() == len(TANKS)
     valid, quarantine = split(annotated)
     errors = annotated.where("_errors IS NOT NULL").count()
-    assert valid.count() + errors == len(USERS)
+    assert valid.count() + errors == len(TANKS)
     assert errors == 2
     assert quarantine.count() == 5
     assert set(valid.columns) == set(df.columns)
 
 
 def test_issue_fields_and_metadata(spark):
-    df = spark.createDataFrame(USERS, SCHEMA)
+    df = spark.createDataFrame(TANKS, SCHEMA)
     annotated = annotate(df, code_rules(), CTX)
-    issue = annotated.where("id IS NULL").select("_errors").first()[0][0]
-    assert issue["name"] == "id_is_not_null"
+    issue = annotated.where("tank IS NULL").select("_errors").first()[0][0]
+    assert issue["name"] == "tank_is_not_null"
     assert issue["run_id"] == "run-1"
     assert issue["function"] == "is_not_null"
     assert issue["user_metadata"] == {"job": "nightly"}
 
 
 def test_rule_metadata_wins(spark):
-    df = spark.createDataFrame(USERS, SCHEMA)
-    r = rule(rc.is_in_range("age", 18, 120), "warn", user_metadata={"job": "format"})
-    issue = annotate(df, [r], CTX).where("age = 16").select("_warnings").first()[0][0]
+    df = spark.createDataFrame(TANKS, SCHEMA)
+    r = rule(rc.is_in_range("level", 18, 120), "warn", user_metadata={"job": "format"})
+    issue = annotate(df, [r], CTX).where("level = 9").select("_warnings").first()[0][0]
     assert issue["user_metadata"] == {"job": "format"}
 
 
@@ -80,23 +82,23 @@ def test_result_column_clash_raises(spark):
 
 
 def test_explode_gives_one_row_per_issue(spark):
-    df = spark.createDataFrame(USERS, SCHEMA)
+    df = spark.createDataFrame(TANKS, SCHEMA)
     annotated = annotate(df, code_rules(), CTX)
-    issues = explode_issues(annotated, keep=["id"])
+    issues = explode_issues(annotated, keep=["tank"])
     per_row = annotated.selectExpr("coalesce(size(_errors), 0) + coalesce(size(_warnings), 0) AS n").groupBy().sum("n").first()[0]
     assert issues.count() == per_row
 
 
 def test_declarative_equals_code(spark):
-    df = spark.createDataFrame(USERS, SCHEMA)
+    df = spark.createDataFrame(TANKS, SCHEMA)
     defs = [
-        {"criticality": "error", "check": {"function": "is_not_null", "arguments": {"column": "id"}}},
-        {"criticality": "warn", "check": {"function": "is_in_range", "arguments": {"column": "age", "min_limit": 18, "max_limit": 120}}},
-        {"criticality": "error", "check": {"function": "is_not_null_and_not_empty", "arguments": {"column": "country"}}},
-        {"criticality": "warn", "check": {"function": "is_in_list", "arguments": {"column": "country", "allowed": ["Germany", "France"]}}},
+        {"criticality": "error", "check": {"function": "is_not_null", "arguments": {"column": "tank"}}},
+        {"criticality": "warn", "check": {"function": "is_in_range", "arguments": {"column": "level", "min_limit": 18, "max_limit": 120}}},
+        {"criticality": "error", "check": {"function": "is_not_null_and_not_empty", "arguments": {"column": "fluid"}}},
+        {"criticality": "warn", "check": {"function": "is_in_list", "arguments": {"column": "fluid", "allowed": ["water", "brine"]}}},
     ]
-    a = annotate(df, rules_from_dicts(defs), CTX).select("id", issue_names("_errors"), issue_names("_warnings"))
-    b = annotate(df, code_rules(), CTX).select("id", issue_names("_errors"), issue_names("_warnings"))
+    a = annotate(df, rules_from_dicts(defs), CTX).select("tank", issue_names("_errors"), issue_names("_warnings"))
+    b = annotate(df, code_rules(), CTX).select("tank", issue_names("_errors"), issue_names("_warnings"))
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
 
 

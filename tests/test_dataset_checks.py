@@ -28,8 +28,8 @@ def flags(df, check, order="id"):
 
 
 def test_foreign_key_single_and_composite(spark):
-    df = spark.createDataFrame([(1, 1, 1), (2, 2, 2), (3, None, None)], "id int, a int, b int")
-    ref = spark.createDataFrame([(1, 1), (1, 1), (5, 2)], "ra int, rb int")
+    df = spark.createDataFrame([(1, 40, 7), (2, 55, 7), (3, None, 9)], "id int, a int, b int")
+    ref = spark.createDataFrame([(40, 7), (40, 7), (61, 7)], "ra int, rb int")
     ctx = CTX.with_refs({"ref": ref})
     for check in (foreign_key("a", "ra", ref_df_name="ref"), foreign_key(["a", "b"], ["ra", "rb"], ref_df_name="ref")):
         flagged = flag_rules(df, [rule(check)], ctx)
@@ -89,10 +89,20 @@ def test_verdict_check_duplicates_do_not_multiply(spark):
 
 
 def test_compare_datasets_extra_missing_changed(spark):
-    cur = spark.createDataFrame([(1, 1, "val1", "x"), (1, None, "val1", "y"), (3, 3, "val1", "z")], "id int, id2 int, val string, extra string")
-    ref = spark.createDataFrame([(1, 1, "val1", "q"), (1, None, "val2", "r"), (4, 4, "val3", "s")], "id int, id2 int, val string, extra string")
-    out = compare_report(cur, ref, ["id", "id2"], exclude_columns=["extra"], check_missing_records=True)
-    rows = sorted((r["id"], r["id2"], r["row_extra"], r["row_missing"], r["changed_columns"]) for r in out.collect())
-    assert rows == [(1, None, False, False, ["val"]), (3, 3, True, False, None), (4, 4, False, True, None)]
-    log = out.where("id = 1").select(parse_diff_log("diff_log").alias("d")).first()["d"]
-    assert log["val"]["actual"] == "val1" and log["val"]["expected"] == "val2"
+    cur = spark.createDataFrame([("p7", 20, 4.5, "a"), ("p7", None, 6.0, "b"), ("q2", 31, 1.0, "c")], "part string, bin int, weight double, clerk string")
+    ref = spark.createDataFrame([("p7", 20, 4.5, "d"), ("p7", None, 6.5, "e"), ("r9", 8, 2.0, "f")], "part string, bin int, weight double, clerk string")
+    out = compare_report(cur, ref, ["part", "bin"], exclude_columns=["clerk"], check_missing_records=True)
+    rows = sorted((r["part"], r["bin"], r["row_extra"], r["row_missing"], r["changed_columns"]) for r in out.collect())
+    assert rows == [("p7", None, False, False, ["weight"]), ("q2", 31, True, False, None), ("r9", 8, False, True, None)]
+    log = out.where("part = 'p7'").select(parse_diff_log("diff_log").alias("d")).first()["d"]
+    assert log["weight"]["actual"] == "6.0" and log["weight"]["expected"] == "6.5"
+
+
+def test_scans_grow_with_the_number_of_rules_only(spark, out_dir):
+    spark.range(100).selectExpr("id", "id % 5 AS g").write.parquet(out_dir + "/t")
+    df = spark.read.parquet(out_dir + "/t")
+    scans = []
+    for n in (2, 6):
+        flagged = flag_rules(df, [rule(is_aggr_not_greater_than("id", k, "max"), name=f"r{k}") for k in range(n)], CTX)
+        scans.append(flagged.frame._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+    assert scans == [3, 7]

@@ -64,3 +64,29 @@ def test_check_and_save_restart_keeps_one_copy(spark, out_dir):
     assert spark.read.parquet(paths[0]).count() == readings.count()
     totals = {r[0]: r[1] for r in spark.read.parquet(paths[2]).groupBy("metric_name").sum("metric_value").collect()}
     assert totals["input_row_count"] == readings.count()
+
+
+def test_windows_agree_for_one_and_several_batches(spark, out_dir):
+    """The table as a folder of part files, taken one file at a time, loses no reading to future-dated ones."""
+    from vigil.plans import streams
+
+    readings = spark.read.parquet(os.path.join(data_dir("sf0.001"), "sensor_readings.parquet"))
+    days = sorted(r[0] for r in readings.select("ingest_date").distinct().collect())
+    for k in range(4):  # files arrive in order of their days
+        some = readings.where(F.col("ingest_date").isin(days[k * len(days) // 4 : (k + 1) * len(days) // 4]))
+        some.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "sensor_readings.parquet"))
+    whole = streams.readings_stream
+
+    def one_file_at_a_time(session, base_dir):
+        schema = readings.schema
+        return session.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(base_dir, "sensor_readings.parquet"))
+
+    key = lambda r: (r["window_start"], r["sensor_type"] or "")
+    once = sorted(streams.stream_window_aggregate_check(spark, out_dir).collect(), key=key)
+    try:
+        streams.readings_stream = one_file_at_a_time
+        several = sorted(streams.stream_window_aggregate_check(spark, out_dir).collect(), key=key)
+    finally:
+        streams.readings_stream = whole
+    assert [(key(r), r["n_values"]) for r in once] == [(key(r), r["n_values"]) for r in several]
+    assert sum(r["n_values"] for r in once) == readings.where("reading_timestamp IS NOT NULL AND reading_value IS NOT NULL AND NOT isnan(reading_value)").count()

@@ -9,7 +9,7 @@ one-element arrays, which keeps the projection inside whole-stage codegen.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +77,9 @@ def flag_rules(df: DataFrame, rules: Sequence[Rule], ctx: RunContext) -> Flagged
         if r.check.kind == "row":
             prepared = r.check.build(probe, ctx, tag)
         else:
-            prepared = r.check.build(frame, ctx, tag)
+            # Verdicts come from the input itself: from ``frame`` they would repeat every earlier rule's work.
+            source = df.withColumn(scope_col, F.coalesce(F.expr(r.filter), F.lit(False))) if r.filter else df
+            prepared = r.check.build(frame, replace(ctx, source=source), tag)
             frame = prepared.frame
         violated = scope & F.coalesce(prepared.violated, F.lit(False))
         detail = f"__dqd{i}" if prepared.detail is not None else None

@@ -49,6 +49,12 @@ def _scope(df: DataFrame, tag: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(True)
 
 
+def _rows_in_scope(df: DataFrame, ctx: RunContext, tag: str) -> DataFrame:
+    """The run's input rows that the rule's filter lets through."""
+    source = df if ctx.source is None else ctx.source
+    return source.where(_scope(source, tag))
+
+
 def _expr(df: DataFrame, column: str | Column) -> Column:
     if isinstance(column, Column):
         return column
@@ -104,7 +110,7 @@ def is_unique(columns: Sequence[str] | str, nulls_distinct: bool = True) -> Chec
     def build(df: DataFrame, ctx: RunContext, tag: str) -> Prepared:
         keys = [_expr(df, c).alias(f"{tag}g{i}") for i, c in enumerate(cols)]
         names = [f"{tag}g{i}" for i in range(len(cols))]
-        base = df.where(_scope(df, tag)).select(*keys)
+        base = _rows_in_scope(df, ctx, tag).select(*keys)
         if nulls_distinct:
             base = base.where(" AND ".join(f"`{n}` IS NOT NULL" for n in names))
         counts = base.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{tag}copies"))
@@ -219,7 +225,7 @@ def _aggr_check(
         value_col = f"{tag}value"
         target = None if column in (None, "*") else _expr(df, column)
         agg = aggregate_expression(aggr_type, target, aggr_params)
-        scoped = df.where(_scope(df, tag))
+        scoped = _rows_in_scope(df, ctx, tag)
         if row_filter:
             scoped = scoped.where(row_filter)
         if gb:
@@ -321,7 +327,7 @@ def verdict_check(
     keys = list(merge_columns or [])
 
     def build(df: DataFrame, ctx: RunContext, tag: str) -> Prepared:
-        result = verdicts(df, ctx)
+        result = verdicts(df if ctx.source is None else ctx.source, ctx)
         cond_col = f"{tag}cond"
         if keys:
             names = [f"{tag}m{i}" for i in range(len(keys))]

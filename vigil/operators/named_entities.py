@@ -26,17 +26,20 @@ def find_named_entities(
     key_columns: list[str],
     names: DataFrame,
     recogniser: Callable[[pd.Series], pd.Series] | None = None,
+    longest_name: int = 5,
 ) -> DataFrame:
     """One row per (key, entity_type) found, with the number of occurrences.
 
-    ``names`` has columns ``name`` (one or two tokens, matched exactly) and
+    ``names`` has columns ``name`` (up to ``longest_name`` tokens, matched exactly) and
     ``entity_type``.  ``recogniser`` maps a batch of texts to lists of entity
     types and runs in an iterator of Arrow batches.
     """
     toks = F.coalesce(F.regexp_extract_all(F.col(text_column), F.lit(TOKEN), 0), F.array().cast("array<string>"))
-    rest = F.greatest(F.size(toks) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(toks, 1, rest), F.slice(toks, 2, rest), lambda a, b: F.concat_ws(" ", a, b))
-    grams = df.select(*key_columns, F.explode(F.concat(toks, pairs)).alias("gram"))
+    runs = [
+        F.transform(F.slice(toks, 1, F.greatest(F.size(toks) - n + 1, F.lit(0))), lambda _, at, n=n: F.array_join(F.slice(toks, at + 1, n), " "))
+        for n in range(1, longest_name + 1)
+    ]
+    grams = df.select(*key_columns, F.explode(F.concat(*runs)).alias("gram"))
     lookup = names.select(F.col("name").alias("gram"), "entity_type").distinct()
     found = grams.join(lookup, "gram").groupBy(*key_columns, "entity_type").agg(F.count(F.lit(1)).alias("occurrences"))
     if recogniser is None:

@@ -27,6 +27,7 @@ class RunContext:
     now: datetime
     user_metadata: tuple[tuple[str, str], ...] = ()
     refs: tuple[tuple[str, DataFrame], ...] = ()
+    source: DataFrame | None = None  # the input that the rule being prepared looks at
 
     @classmethod
     def create(

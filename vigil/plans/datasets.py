@@ -263,6 +263,7 @@ def distinct_zone_check(spark: SparkSession, base_dir: str, out_dir: str | None
     check = rule(
         is_aggr_not_greater_than(column="facility_zone", limit=1, aggr_type="count_distinct", group_by=["machine_id"]),
         name="one_zone_per_machine",
+        filter="machine_id IS NOT NULL",
     )
     out_dir = out_dir or job_dir(spark, "distinct_zone_check")
     annotated = annotate_flagged(flag_rules(readings, [check], pr.plant_context()))

@@ -23,11 +23,26 @@ WINDOW_WATERMARK = "45 days"
 def readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensor readings read as a stream (the schema comes from the table itself).
 
-    The file source watches the tables folder and picks only this table's file.
+    The path is a pattern, which the file source takes for a single file as well as for a folder of
+    part files; files added to the folder later are read too.
     """
     schema = read_table(spark, base_dir, "sensor_readings").schema
-    name = os.path.basename(table_path(base_dir, "sensor_readings"))
-    return spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(base_dir)
+    path = table_path(base_dir, "sensor_readings")
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def _plausible_time() -> F.Column:
+    """The reading's time, or the end of its arrival day if it claims to be later.
+
+    The watermark follows this column: readings dated in the future would otherwise push it ahead
+    and ordinary ones would be dropped as late.
+    """
+    return F.least("reading_timestamp", F.date_add("ingest_date", 1).cast("timestamp"))
+
+
+def _day(column: str) -> F.Column:
+    """Start of the UTC day that holds a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(column) / 86_400) * 86_400)
 
 
 def stream_quarantine_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,14 +116,16 @@ def stream_window_aggregate_check(spark: SparkSession, base_dir: str, out_dir: s
     agg = (
         readings_stream(spark, base_dir)
         .where(F.col("reading_timestamp").isNotNull())
-        .withWatermark("reading_timestamp", WINDOW_WATERMARK)
-        .groupBy(F.window("reading_timestamp", "1 day"), "sensor_type")
-        .agg(F.count(v).alias("n_values"), F.avg(v).alias("mean_value"))
-        .select(F.col("window.start").alias("window_start"), "sensor_type", "n_values", "mean_value")
+        .withColumn("seen_at", _plausible_time())
+        .withWatermark("seen_at", WINDOW_WATERMARK)
+        .groupBy(F.window("seen_at", "1 day"), _day("reading_timestamp").alias("window_start"), "sensor_type")
+        .agg(F.count(v).alias("n_values"), F.sum(v).alias("total"))
+        .select(F.col("window.start").alias("seen_on"), "window_start", "sensor_type", "n_values", "total")
     )
     path = os.path.join(out_dir, "windows")
     sc.windowed_updates(agg, path, os.path.join(out_dir, "_checkpoint"))
-    latest = sc.latest_windows(spark, path, ["window_start", "sensor_type"]).select(
+    windows = sc.latest_windows(spark, path, ["seen_on", "window_start", "sensor_type"]).groupBy("window_start", "sensor_type")
+    latest = windows.agg(F.sum("n_values").alias("n_values"), F.sum("total").alias("total")).withColumn("mean_value", F.try_divide("total", "n_values")).select(
         "window_start", "sensor_type", "n_values", "mean_value",
         F.coalesce(F.col("mean_value") > _cap(), F.lit(False)).alias("violated"),
     )
@@ -123,14 +140,16 @@ def stream_window_duplicates(spark: SparkSession, base_dir: str, out_dir: str |
     counts = (
         readings_stream(spark, base_dir)
         .where(F.col("reading_timestamp").isNotNull())
-        .withWatermark("reading_timestamp", WINDOW_WATERMARK)
-        .groupBy(F.window("reading_timestamp", "1 day"), "reading_id")
+        .withColumn("seen_at", _plausible_time())
+        .withWatermark("seen_at", WINDOW_WATERMARK)
+        .groupBy(F.window("seen_at", "1 day"), _day("reading_timestamp").alias("window_start"), "reading_id")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .select(F.col("window.start").alias("window_start"), "reading_id", "copies")
+        .select(F.col("window.start").alias("seen_on"), "window_start", "reading_id", "copies")
     )
     path = os.path.join(out_dir, "windows")
     sc.windowed_updates(counts, path, os.path.join(out_dir, "_checkpoint"))
-    duplicated = sc.latest_windows(spark, path, ["window_start", "reading_id"]).where(F.col("copies") > 1)
+    windows = sc.latest_windows(spark, path, ["seen_on", "window_start", "reading_id"]).groupBy("window_start", "reading_id")
+    duplicated = windows.agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
     sc.mark_window_rows(read_table(spark, base_dir, "sensor_readings"), duplicated.select("window_start", "reading_id"), ["reading_id"], "reading_id_unique_in_window", os.path.join(out_dir, "quarantine"))
     return duplicated
 
