@@ -75,6 +75,11 @@ def worker_state(key: object, make: Callable[[], T]) -> T:
     return _held[1]
 
 
+def free_worker() -> None:
+    """Drop what an earlier step left in this worker, for steps that keep nothing."""
+    worker_state(None, object)
+
+
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column."""
     return column.cast(pa.large_binary()).to_pylist()

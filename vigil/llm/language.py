@@ -23,7 +23,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 #: Distinct strings whose scores a worker keeps before it starts afresh.
-CACHE_ROWS = 300_000
+CACHE_ROWS = 120_000
 
 
 @dataclass(frozen=True)

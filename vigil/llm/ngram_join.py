@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import as_bytes, send_few_texts, store, window_hashes, word_hashes
+from vigil.llm.common import as_bytes, free_worker, send_few_texts, store, window_hashes, word_hashes
 from vigil.llm.components import components
 
 BANDS, ROWS = 30, 3
-#: Shingles that one task searches at once, about 100 MB with their index.
-PART_SHINGLES = 2_000_000
+#: Shingles that one task searches at once, about 30 MB with their index.
+PART_SHINGLES = 500_000
 #: Times a long list's binary search costs as much as reading one entry of a short one.
 PROBE_COST = 0.1
 
@@ -118,6 +118,7 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shingle counts and set ids; of each band's sets in a batch, only the first goes on to other batches."""
+        free_worker()
         for batch in batches:
             counts, ids, pairs = [], [], []
             first_of: dict[int, int] = {}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import as_bytes, found_elsewhere, send_few_texts, settle_repeats, store, window_hashes, word_hashes
+from vigil.llm.common import as_bytes, found_elsewhere, free_worker, send_few_texts, settle_repeats, store, window_hashes, word_hashes
 
 PHRASE = 8
 
@@ -94,6 +94,7 @@ def find_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text: s
     named = docs.select(F.col(key).alias("_id"), F.xxhash64(text).alias("_text_id"), F.col(text).alias("_text"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             first: dict[int, int] = {}
             copies, positions, hashes, counts, digests = [], [], [], [], []

@@ -27,7 +27,7 @@ MARKS = re.compile(r"[\"“”«»„]")
 LEAST_STEM, LEAST_FUZZY = 3, 5
 #: Words on either side of a hit that make up its context, and what a hit is worth by context.
 CONTEXT, QUOTED, MISSPELLED, CLUSTERED = 12, 0.25, 0.5, 1.25
-CACHE_ROWS = 300_000
+CACHE_ROWS = 120_000
 END, STEM = "", "*"
 
 
