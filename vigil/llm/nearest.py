@@ -73,10 +73,11 @@ def scan_list(query: np.ndarray, turned_query: np.ndarray, query_id: int, ids: n
     return left[best], exact[best]
 
 
-def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, probes: int = 48, key: str = "vec_id", column: str = "embedding") -> DataFrame:
+def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, probe_share: float = 0.6, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """For each vector whose key is divisible by ``every``, its ``k`` nearest found among all others.
 
-    Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``, the Euclidean distance in double
+    A query probes ``probe_share`` of all lists: vectors without clear clusters need more than half of
+    them to find nine in ten neighbours.  Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``, the Euclidean distance in double
     precision; ties go to the smaller key.  Vectors that are null, zero, of another length than most,
     or hold a null or non-finite number take no part, nor do rows without a key.  Of rows that repeat
     a key one counts, with the smallest vector.
@@ -105,7 +106,7 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, probes: i
     # Of equal vectors only the first few can be among the nearest; the ranking is cut before the shuffle too.
     copies = Window.partitionBy("_list", "_v").orderBy("_id")
     candidates = store(listed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).drop("_copy"))
-    queries = store(listed.where(F.col("_id") % every == 0).select(F.col("_id").alias("_query"), F.col("_v").alias("_point"), F.explode(lists(probes)("_v")).alias("_list")))
+    queries = store(listed.where(F.col("_id") % every == 0).select(F.col("_id").alias("_query"), F.col("_v").alias("_point"), F.explode(lists(math.ceil(probe_share * len(index.centroids)))("_v")).alias("_list")))
 
     # A large list is cut into blocks of candidates and of queries; every pair of blocks is a task.
     blocks = lambda df, name: df.groupBy("_list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
