@@ -45,7 +45,8 @@ def fit_robust(
     """
     long = _long(df, features, segment)
     if segment and include_global:
-        long = long.unionByName(long.withColumn("segment", F.lit(None).cast("string")))
+        # Rows without a segment count for the global model alone.
+        long = long.where("segment IS NOT NULL").unionByName(long.withColumn("segment", F.lit(None).cast("string")))
     keys = ["segment", "feature"]
     stats = long.groupBy(*keys).agg(F.stddev_samp("x").alias("sd"), F.count(F.lit(1)).alias("n"))
     medians = exact_percentiles(long, keys, "x", [0.5], prefix="center")

@@ -10,9 +10,13 @@ schema, the field and the rule type in its metadata.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any, Mapping
+from typing import Any, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vigil.functions import row_checks as rc
+from vigil.operators.annotate import explode_issues
 from vigil.operators.dataset_checks import is_aggr_not_greater_than, is_aggr_not_less_than, is_unique
 from vigil.operators.rules import Rule, rule
 
@@ -78,6 +82,22 @@ def rules_from_contract(contract: Mapping[str, Any], criticality: str = "error")
                     rules.append(rule(is_aggr_not_less_than(limit=q["mustBeGreaterOrEqualTo"], aggr_type="count"), criticality, name=name, user_metadata=meta))
                 if "mustBeLessOrEqualTo" in q:
                     rules.append(rule(is_aggr_not_greater_than(limit=q["mustBeLessOrEqualTo"], aggr_type="count"), criticality, name=name, user_metadata=meta))
+            elif q.get("type") == "custom":  # a predicate that must hold, with a severity of its own
+                rules.append(rule(rc.sql_expression(q["implementation"]), q.get("severity", criticality), name=q["name"], user_metadata=_meta(contract, sname, None, "explicit")))
             elif q.get("type") == "text":
                 skipped.append({"schema": sname, "field": None, "description": q.get("description")})
     return ContractRules(rules, skipped)
+
+
+def contract_issues(annotated: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per issue of a contract's rules: ``keep`` and the contract, version, field and kind of rule behind it."""
+    tag = F.col("user_metadata")
+    return explode_issues(annotated, keep).select(
+        *keep,
+        tag["contract_id"].alias("contract_id"),
+        tag["contract_version"].alias("contract_version"),
+        tag["field"].alias("field"),
+        F.when(tag["rule_type"] == "explicit", "explicit").otherwise("predefined").alias("rule_type"),
+        F.col("name").alias("rule_name"),
+        "criticality",
+    )

@@ -97,7 +97,7 @@ def sensor_limit_group_check(spark: SparkSession, base_dir: str) -> DataFrame:
         over = F.isnan("reading_value") | (F.col("reading_value") > F.col("limit_value"))
         return df.groupBy("sensor_id").agg(F.bool_or(F.coalesce(over, F.lit(False))).alias("condition"))
 
-    check = rule(verdict_check("sensor_reading_less_than", verdicts, ["sensor_id"], msg="a reading of this sensor exceeds its limit"))
+    check = rule(verdict_check("readings_within_limit", verdicts, ["sensor_id"], msg="a reading of this sensor exceeds its limit"))
     flagged = flag_rules(enriched, [check], pr.plant_context())
     s = flagged.specs[0]
     return flagged.frame.where(F.col(s.violated)).select("reading_id", "sensor_id", "limit_value")
@@ -212,13 +212,21 @@ def grouped_aggregate_check(spark: SparkSession, base_dir: str, out_dir: str | N
     return summary
 
 
-def stat_bound_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Temperature spread per machine: sample standard deviation at most 3."""
+def stat_bound_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Temperature spread per machine: sample standard deviation at most 3.
+
+    The temperature readings are written with an issue on every row of a failing machine.
+    """
     temps = read_table(spark, base_dir, "sensor_readings").where(F.col("sensor_type") == "temperature")
     v = _valid("reading_value")
-    return temps.groupBy("machine_id").agg(
+    summary = temps.groupBy("machine_id").agg(
         F.count(v).alias("n_values"), F.stddev_samp(v).alias("stddev_value")
     ).withColumn("failed", F.coalesce(F.col("stddev_value") > 3, F.lit(False)))
+    verdicts = lambda df, ctx: summary.select("machine_id", F.col("failed").alias("condition"))
+    check = rule(verdict_check("is_aggr_not_greater_than", verdicts, ["machine_id"], msg="temperatures of this machine vary too much"), name="temperature_spread_max")
+    path = os.path.join(out_dir or job_dir(spark, "stat_bound_check"), "annotated")
+    save_results(annotate_flagged(flag_rules(temps, [check], pr.plant_context())), OutputConfig(path, mode="overwrite"))
+    return summary
 
 
 def _cap_column() -> F.Column:
@@ -372,7 +380,8 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, as_of=None) -> DataF
     return latest.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in cols])
 
 
-def dataset_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def dataset_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Differences between two snapshots; the written report also logs actual and expected values as JSON."""
     maint = read_table(spark, base_dir, "maintenance_records")
     current = latest_per_key(maint, "maintenance_id", "ingest_date", date(2025, 12, 31))
     earlier = latest_per_key(maint, "maintenance_id", "ingest_date", date(2025, 3, 31))
@@ -380,7 +389,9 @@ def dataset_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     report = compare_report(
         current, earlier, ["maintenance_id"], exclude_columns=["ingest_date"], check_missing_records=True, keys_unique=True
     )
-    return report.select("maintenance_id", "row_extra", "row_missing", "changed_columns")
+    path = os.path.join(out_dir or job_dir(spark, "dataset_comparison"), "differences")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("maintenance_id", "row_extra", "row_missing", "changed_columns")
 
 
 def maintenance_medallion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions import pii
 from vigil.operators.annotate import annotate_flagged, flag_rules
@@ -86,3 +90,52 @@ def pii_named_entities(spark: SparkSession, base_dir: str, names: DataFrame | No
     notes = read_table(spark, base_dir, "shift_notes").dropDuplicates(["note_id"])
     names = names if names is not None else plant_name_table(spark, base_dir)
     return find_named_entities(notes, "note_text", ["note_id"], names, recogniser)
+
+
+INVENTORY_TABLES = ("shift_notes", "site_reports", "maintenance_records", "sensor_readings", "quality_rules", "documents", "pages", "conversations", "events")
+
+
+def strings_in(column: Column, kind: T.DataType) -> Column | None:
+    """All strings of a column as an array, those inside lists, maps and structs included; None if it can hold none."""
+    if isinstance(kind, T.StringType):
+        return F.array(column)
+    if isinstance(kind, T.ArrayType):
+        return None if strings_in(F.lit(None), kind.elementType) is None else F.flatten(F.transform(column, lambda x: F.coalesce(strings_in(x, kind.elementType), F.array().cast("array<string>"))))
+    if isinstance(kind, T.MapType):
+        parts = [strings_in(F.map_keys(column), T.ArrayType(kind.keyType)), strings_in(F.map_values(column), T.ArrayType(kind.valueType))]
+    elif isinstance(kind, T.StructType):
+        parts = [strings_in(column[f.name], f.dataType) for f in kind.fields]
+    else:
+        return None
+    parts = [F.coalesce(p, F.array().cast("array<string>")) for p in parts if p is not None]
+    return F.concat(*parts) if parts else None
+
+
+def scan_columns(df: DataFrame, recognisers: Sequence[pii.Recogniser] = pii.RECOGNISERS) -> DataFrame:
+    """One row per column that can hold strings: rows scanned, rows with personal data and the types found, in one pass."""
+    texts = {f.name: found for f in df.schema.fields if (found := strings_in(F.col(f"`{f.name}`"), f.dataType)) is not None}
+    # No recogniser matches across a line end, so a row's strings are searched as lines of one text.
+    found = df.select(
+        *[F.struct(F.col(f"`{name}`").isNotNull().alias("given"), F.array(*[pii.occurrences(F.array_join(values, "\n"), r) > 0 for r in recognisers]).alias("hits")).alias(f"c{k}") for k, (name, values) in enumerate(texts.items())]
+    )
+    counts = found.agg(
+        *[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count_if(F.col(f"c{k}.given")).alias("rows_scanned"),
+                F.count_if(F.exists(f"c{k}.hits", lambda x: x)).alias("rows_with_pii"),
+                F.array_sort(F.array_compact(F.array(*[F.when(F.bool_or(F.col(f"c{k}.hits")[i]), r.entity_type) for i, r in enumerate(recognisers)]))).alias("types"),
+            ).alias(f"c{k}")
+            for k, name in enumerate(texts)
+        ]
+    )
+    return counts.select(F.inline(F.array(*counts.columns))).withColumn("entity_types", F.when(F.size("types") > 0, F.col("types"))).drop("types")
+
+
+def pii_catalog_inventory(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which text columns of the plant's tables hold which kinds of personal data; stored with the run's time."""
+    path = os.path.join(out_dir or job_dir(spark, "pii_catalog_inventory"), "inventory")
+    scans = [scan_columns(read_table(spark, base_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in INVENTORY_TABLES]
+    now = F.lit(datetime.now(timezone.utc))
+    reduce(DataFrame.unionByName, scans).withColumn("run_time", now).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("run_time") == now).drop("run_time")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.annotate import annotate_flagged, flag_rules
+from vigil.operators.governance import schema_changes
 from vigil.operators.profile import (
     candidates_to_rule_rows,
     profile_candidates as candidates_of,
@@ -88,3 +91,35 @@ def profile_generate_apply(spark: SparkSession, base_dir: str, out_dir: str | No
 
 def rule_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
     return suggest_rules(read_table(spark, base_dir, "machine_cycles"))
+
+
+#: Tables whose data is at hand for a new profile.
+REPROFILED_TABLES = ("sensor_readings", "maintenance_records", "machine_cycles", "shift_notes")
+
+
+def schema_change_reprofile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile the data of every monitored table whose schema broke, for the columns that it still has.
+
+    A monitored table's name ends in the name of its data and, for copies, a number.  Each data table
+    is profiled once, however many monitored tables stand for it.
+    """
+    snapshots = read_table(spark, base_dir, "schema_snapshots")
+    broken = schema_changes(snapshots).where("breaking").groupBy("table_name").agg(F.max("captured_at").alias("last_break"))
+    newest = snapshots.groupBy(F.col("table_name").alias("_table")).agg(F.max("captured_at").alias("_newest"))
+    columns = (
+        snapshots.join(newest, (F.col("table_name") == F.col("_table")) & (F.col("captured_at") == F.col("_newest")))
+        .select("table_name", F.col("column_path").alias("column_name"))
+        .distinct()
+        .join(broken, "table_name")
+        .withColumn("_data", F.regexp_replace(F.substring_index("table_name", ".", -1), r"_\d+$", ""))
+    )
+    wanted = {r["_data"] for r in columns.where(F.col("_data").isin(*REPROFILED_TABLES)).select("_data").distinct().collect()}
+    if not wanted:
+        return spark.createDataFrame([], "table_name string, column_name string, last_break timestamp, row_count bigint, null_count bigint, distinct_count bigint")
+    counts = ["row_count", "null_count", "distinct_count"]
+    profiles = [statistics_of(read_table(spark, base_dir, name)).select(F.lit(name).alias("_data"), "column_name", *counts) for name in sorted(wanted)]
+    result = columns.join(reduce(DataFrame.unionByName, profiles), ["_data", "column_name"]).select("table_name", "column_name", "last_break", *counts)
+    path = os.path.join(out_dir or job_dir(spark, "schema_change_reprofile"), "profiles")
+    run = uuid.uuid4().hex
+    result.withColumn("run_id", F.lit(run)).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("run_id") == run).drop("run_id")
