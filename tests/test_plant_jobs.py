@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.helpers import duck, duck_rows, spark_rows
 from vigil.functions import pii
+from vigil.operators.annotate import flag_rules
+from vigil.operators.dataset_checks import is_aggr_not_greater_than
+from vigil.operators.rules import rule
 from vigil.plans import governance, historian, models, notes
 from vigil.plans import plant_rules as pr
 
@@ -97,3 +100,10 @@ def test_scorecard_stays_between_0_and_100(spark):
     rows = {r["table_name"]: r for r in governance.plant_scorecard(spark, data_dir("odd")).collect()}
     assert rows["all"]["rules_applied"] == sum(r["rules_applied"] for name, r in rows.items() if name != "all")
     assert all(r["score"] is None or 0 <= r["score"] <= 100 for r in rows.values())
+
+
+def test_average_bound_skips_nan(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("b", 9.0), ("b", None), ("c", float("nan"))], "g string, x double")
+    check = rule(is_aggr_not_greater_than(column="x", limit=5, aggr_type="avg", group_by=["g"]))
+    flagged = flag_rules(df, [check], pr.plant_context())
+    assert sorted(r["g"] for r in flagged.frame.where(F.col(flagged.specs[0].violated)).collect()) == ["b", "b"]

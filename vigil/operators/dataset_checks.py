@@ -181,8 +181,10 @@ def foreign_key(
 
 
 def aggregate_expression(aggr_type: str, column: Column | None, aggr_params: Mapping[str, Any] | None = None) -> Column:
-    """A Spark aggregate by name.  ``count`` of ``*`` counts rows."""
+    """A Spark aggregate by name.  ``count`` of ``*`` counts rows; averages and deviations skip NaN like NULL."""
     params = dict(aggr_params or {})
+    if aggr_type in ("avg", "mean", "stddev", "variance"):
+        column = F.when(~F.isnan(column), column)
     if aggr_type == "count":
         return F.count(F.lit(1)) if column is None else F.count(column)
     if aggr_type == "count_distinct":
