@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from vigil.llm import common, curriculum, host_rules, jobs, language, nearest, ngram_join, packing, page_text, repeats, site_quality, toxicity
 from vigil.llm.components import components
@@ -92,6 +93,15 @@ def test_similar_documents_match_brute_force(odd_docs, no_docs):
     assert kept.count(4) == 1 and 77 not in kept and 5 not in kept and None in kept
 
 
+def test_pipeline_drops_longer_and_edited_copies(spark):
+    text = [f"w{k}" for k in range(100)]
+    edited = [f"new{k}" if k in (30, 70) else w for k, w in enumerate(text)]
+    other = [f"v{k}" for k in range(100)]
+    texts = [text, text + [f"more{k}" for k in range(20)], edited, other]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {0, 3}
+
+
 def test_similar_sets_across_parts_and_large_groups(spark, monkeypatch):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 60, 150, np.uint64)

@@ -4,13 +4,14 @@ Two documents with a high Jaccard similarity share at least T shingles.  The sea
 inverted list of documents per shingle.  For each document it merges the short lists, counting how
 often a candidate comes up, and looks the survivors up in the few long lists by binary search.
 
-To spread the search, documents that share a band of minimum hashes are put into one group.  With
-``BANDS`` bands of ``ROWS`` hashes, a pair of similarity 0.85 falls into no common band with a
-probability under 1e-12.  Groups too large for one task are searched part against part.
+To spread the search, documents that share a band of ``ROWS`` minimum hashes are put into one group.
+There are so many bands that a pair just similar enough falls into no common one with a probability
+under ``MISSED``.  Groups too large for one task are searched part against part.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +22,13 @@ from pyspark.sql import functions as F
 from vigil.llm.common import as_bytes, free_worker, send_few_texts, store, window_hashes, word_hashes
 from vigil.llm.components import components
 
-BANDS, ROWS = 30, 3
+ROWS, MISSED = 3, 1e-12
 #: Shingles that one task searches at once, about 30 MB with their index.
 PART_SHINGLES = 500_000
 #: Times a long list's binary search costs as much as reading one entry of a short one.
 PROBE_COST = 0.1
 
-_random = np.random.default_rng(20)
-_FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
-_MIX = _random.integers(1, 1 << 63, ROWS, np.uint64) | np.uint64(1)
+_MIX = np.random.default_rng(21).integers(1, 1 << 63, ROWS, np.uint64) | np.uint64(1)
 
 
 def shingles(text: bytes | None, size: int = 4) -> np.ndarray:
@@ -44,13 +43,20 @@ def set_id(found: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(29))).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
+def band_factors(percent: int) -> np.ndarray:
+    """A multiplier for each minimum hash of all the bands that pairs of this similarity need."""
+    shared = (min(percent, 99) / 100) ** ROWS  # how likely such a pair agrees in one band
+    bands = math.ceil(math.log(MISSED) / math.log1p(-shared))
+    return np.random.default_rng(20).integers(1, 1 << 63, bands * ROWS, np.uint64) | np.uint64(1)
+
+
+def band_keys(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One hash per band of the set's minimum hashes."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
     for start in range(0, len(found), 4096):
-        products = found[start : start + 4096, None] * _FACTORS
+        products = found[start : start + 4096, None] * factors
         least = np.minimum(least, (products ^ (products >> np.uint64(32))).min(axis=0))
-    keys = (least.reshape(BANDS, ROWS) * _MIX).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    keys = (least.reshape(-1, ROWS) * _MIX).sum(axis=1, dtype=np.uint64) + np.arange(len(factors) // ROWS, dtype=np.uint64)
     return (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -115,6 +121,7 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "
     """
     send_few_texts(docs.sparkSession)
     id_type = docs.schema[key].dataType.simpleString()
+    factors = band_factors(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shingle counts and set ids; of each band's sets in a batch, only the first goes on to other batches."""
@@ -132,7 +139,7 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "
                 if len(found) and own not in met:
                     met.add(own)
                     firsts = set()
-                    for band in band_keys(found).view(np.int64).tolist():
+                    for band in band_keys(found, factors).view(np.int64).tolist():
                         first = first_of.setdefault(band, own)
                         if first == own:
                             bands.append((band, own))
@@ -199,8 +206,8 @@ def join_similar(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "
     return rows.join(least, "_component", "left").select(F.col("_id").alias(key), "n_shingles", F.coalesce("_least", "_id").alias("component_id"))
 
 
-def keep_first(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_first(docs: DataFrame, percent: int = 85, size: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents whose key names their component, each text of a key once; rows without a key stay."""
-    named = join_similar(docs, percent, key=key, text=text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
+    named = join_similar(docs, percent, size, key=key, text=text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
     kept = docs.join(named, F.col(key) == F.col("_kept"), "left").where(F.col("_kept").isNotNull() | F.col(key).isNull()).drop("_kept")
     return kept.withColumn("_text_id", F.xxhash64(text)).dropDuplicates([key, "_text_id"]).select(*docs.columns)
