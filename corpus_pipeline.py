@@ -38,8 +38,8 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into sequences of 2048 tokens."""
-    return packing.pack(common.store(packing.cut_documents(docs, jobs.tokenizer_path())))
+    """Tokenise the mix and pack it into sequences of 2048 tokens; every piece carries its ids."""
+    return packing.pack(common.store(packing.cut_documents(docs, jobs.tokenizer_path(), with_ids=True)))
 
 
 STAGES = [

@@ -263,6 +263,11 @@ def test_packing_round_trip(spark, odd_docs, no_docs):
     assert packing.pack(common.store(packing.cut_documents(no_docs, path))).count() == 0
 
 
+def test_pipeline_returns_the_ids_of_every_piece(spark, odd_docs):
+    rows = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    assert len(rows) >= odd_docs.count() and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
+
+
 def test_plan_equals_best_fit_over_single_pieces():
     rng = random.Random(4)
     for _ in range(30):
