@@ -203,6 +203,26 @@ def test_main_text_leaves_page_furniture():
     assert page_text.main_text("<p>cut off <b") == "cut off"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content no-sidebar"><p>{}</p></div>',
+        '<main class="with-sidebar"><p>{}</p></main>',
+        '<main class="sidebar"><p>{}</p></main>',
+        '<article class="post has-comments"><p>{}</p></article>',
+        '<div class="widget"><article class="promo"><p>{}</p></article></div>',
+        '<form action="/"><div><p>{}</p></div></form>',
+        '<form><main><p>{}</p></main></form>',
+        '<article><p>{}</p></article><div id="comments"><article class="comment"><p>First of all, thanks for this!</p></article></div>',
+        '<main><p>{}</p><div id="comments"><article><p>First of all, thanks for this!</p></article></div></main>',
+    ],
+)
+def test_main_text_keeps_articles_in_parts_named_like_furniture(page):
+    text = "Salt comes from the sea and from old mines under the hills"
+    furniture = '<nav>Home</nav><div class="site-sidebar">Latest posts</div>'
+    assert page_text.main_text(f"<body>{furniture}{page.format(text)}<form>Get our letter</form></body>") == text
+
+
 def test_pages_table(spark):
     found = jobs.page_texts(spark, data_dir("sf0.001")).collect()
     assert len(found) == 50 and all(r["n_chars"] == len(r["text"]) > 0 for r in found)

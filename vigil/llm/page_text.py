@@ -1,7 +1,8 @@
 """The main text of a web page: the contiguous stretch of its tokens with the highest total score.
 
 Words score positive and tags negative, with weights learned from pages whose content is marked.
-One scan finds the best stretch.  Elements that never hold article text score nothing.
+One scan finds the best stretch.  Elements that never hold article text score nothing, unless the
+page's article stands inside them.
 """
 
 from __future__ import annotations
@@ -35,48 +36,105 @@ ARTICLE = ("article", "main")
 #: Score of a tag that the marked pages do not use, and the least cost of one that only stands outside articles.
 UNSEEN, OUTSIDE = -0.2, 20.0
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Class, id and role names of parts that hold no article text.
+#: Class, id and role names of parts that hold no article text.  Names such as no-sidebar only describe the page around such a part.
 ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side|"
+    r"(?<!\S)(?!(?:\S*[_-])?(?:no|not|non|without|with|has|have|hide|is|open|closed|enabled|disabled|layout|content)(?![^\s_-]))"
+    r"(?:\S*[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side|"
     r"nav\w*|menu|breadcrumbs?|masthead|footer|comments?|replies|reply|respond|disqus|related|recommended|share|sharing|social|"
-    r"widget|toolbar|pagination|pager|login|search|complementary|contentinfo)(?=$|[\s_-])",
+    r"widget|toolbar|pagination|pager|login|search|complementary|contentinfo)(?![^\s_-])",
     re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def skipped_parts(names: list[str], parents: list[int], asides: list[bool], sizes: list[int]) -> list[bool]:
+    """Which elements of a page, parents first, stand in a part without article text.
+
+    ``asides`` has the elements that look like such a part and ``sizes`` the text directly in each.
+    What is or holds ``main`` is none.  The same goes for an article if the page has no other, so
+    that comments and teasers marked as articles stay out.  A form is none if it holds such an article
+    or most of the text.
+    """
+
+    def spare(element: int) -> None:
+        while element:
+            asides[element] = False
+            element = parents[element]
+
+    def within() -> list[bool]:
+        skipped = [False] * len(names)
+        for k in range(1, len(names)):
+            skipped[k] = asides[k] or skipped[parents[k]]
+        return skipped
+
+    mains = [k for k, name in enumerate(names) if name == "main"]
+    for k in mains:
+        spare(k)
+    forms = [k for k, name in enumerate(names) if name == "form" and asides[k]]
+    for k in forms:
+        asides[k] = False
+    skipped = within()
+    articles = [k for k, name in enumerate(names) if name == "article"]
+    if articles and all(skipped[k] for k in articles):
+        for k in articles:
+            if mains:
+                asides[k] = False
+            else:
+                spare(k)
+        skipped = within()
+    if forms:
+        held = [0 if skip else size for skip, size in zip(skipped, sizes)]
+        frames = [name in ARTICLE and not skip for skip, name in zip(skipped, names)]
+        for k in range(len(names) - 1, 0, -1):
+            held[parents[k]] += held[k]
+            frames[parents[k]] |= frames[k]
+        for k in forms:
+            asides[k] = not frames[k] and 2 * held[k] <= held[0]
+        skipped = within()
+    return skipped
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """Cut a page into (kind, value, aside): ``text`` pieces, ``tag`` names, and whether it stands in a part without article text."""
-    open_parts: list[tuple[str, bool]] = []
-    asides = at = 0
+    found: list[tuple[str, str, int]] = []  # with the innermost element; element 0 is the page
+    names, parents, asides, sizes = [""], [0], [False], [0]
+    open_parts: list[int] = [0]
+
+    def add_text(text: str) -> None:
+        found.append(("text", text, open_parts[-1]))
+        sizes[open_parts[-1]] += len(text.strip())
+
+    at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
-            yield "text", page[at : m.start()], asides > 0
+            add_text(page[at : m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
             continue
         if m["end"]:
-            if any(x == name for x, _ in open_parts):
-                while True:
-                    closed, was_aside = open_parts.pop()
-                    asides -= was_aside
-                    if closed == name:
-                        break
+            if any(names[x] == name for x in open_parts):
+                while names[open_parts.pop()] != name:
+                    pass
         elif name not in VOID and not m["attributes"].endswith("/"):
-            if name in BLOCKS and any(x == "p" for x, _ in open_parts[-4:]):  # a new block ends a paragraph left open
-                while open_parts[-1][0] not in BLOCKS:
-                    asides -= open_parts.pop()[1]
-                if open_parts[-1][0] == "p":
-                    asides -= open_parts.pop()[1]
-            named = " ".join(x for found in NAMED.findall(m["attributes"]) for x in found)
-            inside = any(x in ARTICLE for x, _ in open_parts)
-            is_aside = name in ASIDE or name not in ("html", "body") and bool(ASIDE_NAME.search(named)) or not inside and (name == "header" or "header" in named.lower().split())
-            open_parts.append((name, is_aside))
-            asides += is_aside
-        yield "tag", name, asides > 0
+            if name in BLOCKS and any(names[x] == "p" for x in open_parts[-4:]):  # a new block ends a paragraph left open
+                while names[open_parts[-1]] not in BLOCKS:
+                    open_parts.pop()
+                if names[open_parts[-1]] == "p":
+                    open_parts.pop()
+            named = " ".join(x for pair in NAMED.findall(m["attributes"]) for x in pair)
+            inside = any(names[x] in ARTICLE for x in open_parts)
+            asides.append(name in ASIDE or name not in ("html", "body") and bool(ASIDE_NAME.search(named)) or not inside and (name == "header" or "header" in named.lower().split()))
+            parents.append(open_parts[-1])
+            open_parts.append(len(names))
+            names.append(name)
+            sizes.append(0)
+        found.append(("tag", name, open_parts[-1]))
     if at < len(page):
-        yield "text", page[at:], asides > 0
+        add_text(page[at:])
+    skipped = skipped_parts(names, parents, asides, sizes)
+    for kind, value, element in found:
+        yield kind, value, skipped[element]
 
 
 def count_tokens(page: str | None) -> list[tuple[str, int, int]]:
