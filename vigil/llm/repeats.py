@@ -1,11 +1,10 @@
-"""Removing passages that stand anywhere else in the corpus, by relative Lempel-Ziv factoring.
-
-Every document is factored against all documents as reference: from each word on, the longest run
-that the reference also holds is a factor, and factors of ``window`` words or more are duplicate
-spans.  The reference is indexed by short phrases picked by their hash, so that every window holds
-at least one picked phrase and equal windows hold the same one.  Only around phrases that the index
-has twice are windows themselves looked up, at the ends of factors as well as inside them, so a
-span is found exactly to the word.
+"""Removing passages that stand anywhere else in the corpus, by hashes of word windows.
+
+A word goes if some window of ``window`` words around it also begins elsewhere.  That depends on
+windows of one length only, so their hashes are counted; longest common runs need not be parsed, nor
+does any task need an index of the whole corpus.  To look up few windows, short phrases picked by
+their hash come first: every window holds at least one, and equal windows hold the same one.  Only
+windows around phrases found twice are then looked up, so a span is found exactly to the word.
 """
 
 from __future__ import annotations
