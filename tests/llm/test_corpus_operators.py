@@ -193,6 +193,13 @@ def test_languages_of_unseen_documents(spark, odd_docs, no_docs):
     assert language.identify_languages(odd_docs, language.fit_languages(no_docs)).where("lang_pred <> 'und' OR score <> 0").count() == 0
 
 
+def test_rare_languages_stay_in_a_bounded_sample(spark):
+    rows = [(k, "the sea and the hills", "en") for k in range(2_000)] + [(k, "η θάλασσα και η γη", "el") for k in range(2_000, 2_003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_languages(docs, most_docs=40).languages == ["el", "en"]
+    assert 10 < language.sample_languages(docs, "lang", "doc_id", 40).count() < 80
+
+
 def test_main_text_leaves_page_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies</div><nav><a href="/">Home</a></nav>
     <article><h1>Salt &amp; sea</h1><p>One  two<br>three <b>fo</b>ur<p>Five<script>var x="</p>";</script> six<div id="comments"><p>First!</p></div>

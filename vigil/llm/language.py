@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import bounded_sample, send_few_texts, store, worker_state
+from vigil.llm.common import send_few_texts, store, worker_state
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
@@ -47,12 +47,26 @@ def _log_shares(counts: dict[str, np.ndarray], smoothing: float) -> dict[str, np
     return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32)))
 
 
+def sample_languages(docs: DataFrame, lang: str, key: str, most: int) -> DataFrame:
+    """About ``most`` rows at most, shared evenly among the languages; what a rare one leaves goes to the others."""
+    rows = {r[lang]: r["count"] for r in docs.groupBy(lang).count().collect()}  # a row per language
+    if sum(rows.values()) <= most:
+        return docs
+    shares: dict[str, float] = {}
+    for k, (name, n) in enumerate(sorted(rows.items(), key=lambda x: (x[1], x[0]))):
+        shares[name] = min(1.0, most / (len(rows) - k) / n)
+        most -= shares[name] * n
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col(lang))
+    return docs.where(F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 40)) < share * (1 << 40))
+
+
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most_docs: int = 3_000, most_words: int = 50_000) -> LanguageModel:
     """Count the words of a sample of about ``most_docs`` labelled documents and keep the ``most_words`` commonest.
 
-    Commonest means the largest share of a language, so that rare languages keep theirs.
+    The sample is drawn per language, and commonest means the largest share of a language, so that
+    rare languages keep theirs.
     """
-    labelled = bounded_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, lang, text), key, most_docs)
+    labelled = sample_languages(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, lang, text), lang, key, most_docs)
     words = labelled.select(lang, F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("word <> ''")
     counts = store(words.groupBy(lang, "word").agg(F.count("*").alias("n")))
     totals = {r[lang]: r["n"] for r in counts.groupBy(lang).agg(F.sum("n").alias("n")).collect()}
