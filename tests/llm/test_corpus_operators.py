@@ -256,6 +256,7 @@ def test_toxicity_finds_misspellings_and_spares_quotes(spark, odd_docs):
     model = toxicity.ToxicityModel(frozenset({"stupid"}), frozenset({"idio"}))
     matcher = toxicity.Matcher(model)
     assert matcher.worth("stupid") == matcher.worth("idiotic") == 1 and matcher.worth("stupd") == toxicity.MISSPELLED and matcher.worth("study") == 0
+    assert all(matcher.hits(f"so {word}!")[0] == toxicity.MISSPELLED for word in ("st0pid", "St*pid", "stu-pid")) and matcher.hits("st0ry st*ff")[0] == 0
     assert matcher.hits('they said "you are stupid" to us')[0] < matcher.hits("you are stupid they said to us")[0]
     scores = toxicity.score_toxicity(odd_docs, model).collect()
     assert len(scores) == odd_docs.count() and all(0 <= r["score"] <= 1 and r["predicted"] == 0 for r in scores)

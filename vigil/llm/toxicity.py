@@ -106,6 +106,7 @@ class Matcher:
         self.exact = build_trie(model.terms, model.stems)
         fuzzy = sorted(t for t in model.terms if len(t) >= LEAST_FUZZY)
         self.fuzzy = build_trie(fuzzy, [])
+        self.longest = max(map(len, fuzzy), default=0)
         # One edit leaves the first or the second half of a term as it was.
         halves = [f"{re.escape(t[: len(t) // 2])}|.*{re.escape(t[len(t) // 2 :])}$" for t in fuzzy]
         self.may_match = re.compile("|".join(halves) or r"(?!)").match
@@ -124,6 +125,16 @@ class Matcher:
             return 0.0
         return MISSPELLED * within_one_edit(self.fuzzy, word)
 
+    def worth_of_string(self, string: str) -> float:
+        """The worth of the best word in a string without spaces; digits and symbols between letters may disguise one."""
+        string = string.lower()
+        words = WORD.findall(string)
+        if len(words) > 1:
+            whole = string[string.index(words[0]) : string.rindex(words[-1]) + len(words[-1])]
+            if len(whole) <= self.longest + 1:
+                words.append(whole)
+        return max(map(self.worth, words), default=0.0)
+
     def hits(self, text: str | None) -> tuple[float, int]:
         """What the hits in a text are worth by their context, and its number of strings between spaces."""
         strings = (text or "").split()
@@ -131,7 +142,7 @@ class Matcher:
             self.met.clear()
         met = self.met
         for string in set(strings).difference(met):
-            met[string] = max(map(self.worth, WORD.findall(string.lower())), default=0.0)
+            met[string] = self.worth_of_string(string)
         worths = list(map(met.__getitem__, strings))
         if not any(worths):
             return 0.0, len(strings)
