@@ -335,3 +335,11 @@ def test_nearest_vectors_against_brute_force(spark):
         hits += len(set(best) & {m[1] for m in mine})
     assert len(found) == 700 and hits >= 0.95 * 700
     assert nearest.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("n", [9, 12])
+def test_small_tables_give_every_query_its_neighbours(spark, n):
+    rng = np.random.default_rng(8)
+    rows = [(k, (rng.normal(size=4) + 50 * np.eye(4)[k % 3]).tolist()) for k in range(n)]
+    found = nearest.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=1)
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(n), min(10, n - 1))

@@ -37,6 +37,15 @@ class VectorIndex:
         n = min(n, len(self.centroids))
         return np.argpartition(away, n - 1, axis=1)[:, :n]
 
+    def lists_holding(self, vectors: np.ndarray, n: int, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The ``n`` lists nearest to each vector, or as many more as hold ``least`` candidates by their ``sizes``."""
+        found = list(self.lists_of(vectors, n))
+        for k, near in enumerate(found):
+            if sizes[near].sum() < least:
+                order = np.argsort(((self.centroids - vectors[k]) ** 2).sum(axis=1), kind="stable")
+                found[k] = order[: max(n, int(np.searchsorted(np.cumsum(sizes[order]), least)) + 1)]
+        return found
+
 
 def fit_index(vectors: DataFrame, column: str, key: str, dims: int, rows: int, most_sample: int = 20_000, most_lists: int = 1_024, steps: int = 8) -> VectorIndex:
     """K-means over a sample of about ``most_sample`` vectors; as many lists as the root of ``rows``, at most ``most_lists``."""
@@ -77,8 +86,8 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, probe_sha
     """For each vector whose key is divisible by ``every``, its ``k`` nearest found among all others.
 
     A query probes ``probe_share`` of all lists: vectors without clear clusters need more than half of
-    them to find nine in ten neighbours.  Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``, the Euclidean distance in double
-    precision; ties go to the smaller key.  Vectors that are null, zero, of another length than most,
+    them to find nine in ten neighbours.  It goes on to further lists until they hold ``k`` others.
+    Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``, the Euclidean distance in double precision; ties go to the smaller key.  Vectors that are null, zero, of another length than most,
     or hold a null or non-finite number take no part, nor do rows without a key.  Of rows that repeat
     a key one counts, with the smallest vector.
     """
@@ -94,19 +103,25 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, probe_sha
     def matrix(column: pa.Array) -> np.ndarray:
         return pa.concat_arrays([column.flatten()]).to_numpy(zero_copy_only=False).reshape(-1, dims)
 
-    def lists(n: int):
-        @F.arrow_udf("array<int>")
-        def nearest(column: pa.Array) -> pa.Array:
-            found = shared.value.lists_of(matrix(column), n).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.ravel()))
-
-        return nearest
+    @F.arrow_udf("int")
+    def nearest_list(column: pa.Array) -> pa.Array:
+        return pa.array(shared.value.lists_of(matrix(column), 1)[:, 0].astype(np.int32))
 
-    listed = store(single.withColumn("_list", F.element_at(lists(1)("_v"), 1)))
+    listed = store(single.withColumn("_list", nearest_list("_v")))
     # Of equal vectors only the first few can be among the nearest; the ranking is cut before the shuffle too.
     copies = Window.partitionBy("_list", "_v").orderBy("_id")
     candidates = store(listed.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).drop("_copy"))
-    queries = store(listed.where(F.col("_id") % every == 0).select(F.col("_id").alias("_query"), F.col("_v").alias("_point"), F.explode(lists(math.ceil(probe_share * len(index.centroids)))("_v")).alias("_list")))
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for r in candidates.groupBy("_list").count().collect():  # a row per list
+        sizes[r["_list"]] = r["count"]
+    n_probed = math.ceil(probe_share * len(sizes))
+
+    @F.arrow_udf("array<int>")
+    def probed(column: pa.Array) -> pa.Array:
+        found = shared.value.lists_holding(matrix(column), n_probed, sizes, k + 1)  # the query may be among them
+        return pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32()))
+
+    queries = store(listed.where(F.col("_id") % every == 0).select(F.col("_id").alias("_query"), F.col("_v").alias("_point"), F.explode(probed("_v")).alias("_list")))
 
     # A large list is cut into blocks of candidates and of queries; every pair of blocks is a task.
     blocks = lambda df, name: df.groupBy("_list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
