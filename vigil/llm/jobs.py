@@ -7,7 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import common, curriculum, host_rules, language, nearest, ngram_join, packing, page_text, repeats, site_quality, toxicity
+from vigil.llm import (
+    common,
+    curriculum,
+    host_rules,
+    language,
+    nearest,
+    ngram_join,
+    packing,
+    page_text,
+    periodic_runs,
+    piece_tokens,
+    repeats,
+    site_quality,
+    token_alignment,
+    toxicity,
+)
 from vigil.sources.io import read_table
 
 
@@ -73,3 +88,39 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest.nearest_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of what they decode to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = piece_tokens.encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, its longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("_longest"), lines.alias("_lines"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        (-F.col("_longest.before")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.shorter")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("_lines", lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary meet in every document."""
+    docs = read_table(spark, sf_dir, "documents")
+    paths = tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model")
+    return token_alignment.align_documents(docs, *paths, digest=True).withColumnRenamed("groups", "groups_sha256")
