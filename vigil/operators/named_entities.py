@@ -1,11 +1,10 @@
-"""Person and location names found by joining note tokens to a name table.
-
-Names come from a table the caller supplies (or that Spark derives from other
-tables), never from a model bundled here.  Texts are split into tokens with a
-native regular expression; single tokens and adjacent pairs are equi-joined to
-the name table, so the work is one shuffle or, for a small name table, a
-broadcast that adaptive execution picks from the table's measured size.  A
-caller may add an Arrow-batched recogniser for what a list cannot express.
+"""Names of people and places found in texts by a table of known names.
+
+Texts and names are cut into lower-cased words.  An index tells for every word that begins a name how
+many words such names have; only there are longer sequences of a text formed and looked up.  Both
+lookups are joins on equal keys, which Spark broadcasts or shuffles by the measured size of the
+index.  Names can have any length.  A caller may add an Arrow-batched recogniser for what a list
+cannot express.
 """
 
 from __future__ import annotations
@@ -13,11 +12,48 @@ from __future__ import annotations
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_.\-]*[\p{L}\p{N}_]|[\p{L}\p{N}_]"
+# Letters, marks, digits and underscores; single hyphens, apostrophes and dots join them, but not a possessive 's.
+WORD = r"[\p{L}\p{M}\p{N}_]+(?:[-.'’](?!s(?![\p{L}\p{M}\p{N}_]))[\p{L}\p{M}\p{N}_]+)*"
+
+
+def words(text: Column) -> Column:
+    """The lower-cased words of a text; none for NULL."""
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), F.array().cast("array<string>"))
+
+
+def find_names(df: DataFrame, text_column: str, key_columns: list[str], names: DataFrame) -> DataFrame:
+    """One row per place in a text where a known name stands.
+
+    ``names`` has ``name`` and ``entity_type``; letter case, line ends and punctuation between words
+    make no difference.  ``key_columns`` must identify a text.  Returns them with ``position`` (of
+    the name's first word, from 0), ``name`` (its words), ``n_words`` and ``entity_types`` (sorted; a
+    name listed as person and as place has both).  A name that lies wholly inside a longer one found
+    there isn't returned; names that merely share words are.
+    """
+    known = (
+        names.select(words(F.col("name")).alias("name"), "entity_type").where(F.size("name") > 0)
+        .groupBy("name").agg(F.array_sort(F.collect_set("entity_type")).alias("entity_types"))
+    )
+    first_words = known.groupBy(F.col("name")[0].alias("word")).agg(F.collect_set(F.size("name")).alias("lengths"))
+    longest = known.agg(F.max(F.size("name"))).first()[0] or 1
+    texts = df.select(*key_columns, words(F.col(text_column)).alias("words"))
+    # Each word carries those after it that the longest name could need.
+    ahead = F.transform("words", lambda _, at: F.slice("words", at + 1, longest))
+    starts = texts.select(*key_columns, F.posexplode(ahead).alias("position", "ahead")).withColumn("word", F.col("ahead")[0])
+    sequences = (
+        starts.join(first_words, "word")
+        .select(*key_columns, "position", "ahead", F.explode("lengths").alias("n_words"))
+        .where(F.size("ahead") >= F.col("n_words"))
+        .select(*key_columns, "position", "n_words", F.slice("ahead", 1, F.col("n_words")).alias("name"))
+    )
+    found = sequences.join(known, "name").withColumn("end", F.col("position") + F.col("n_words"))
+    earlier = Window.partitionBy(*key_columns).orderBy("position", F.desc("n_words")).rowsBetween(Window.unboundedPreceding, -1)
+    outside = found.withColumn("covered", F.max("end").over(earlier)).where("covered IS NULL OR end > covered")
+    return outside.select(*key_columns, "position", F.array_join("name", " ").alias("name"), "n_words", "entity_types")
 
 
 def find_named_entities(
@@ -26,32 +62,18 @@ def find_named_entities(
     key_columns: list[str],
     names: DataFrame,
     recogniser: Callable[[pd.Series], pd.Series] | None = None,
-    longest_name: int = 5,
 ) -> DataFrame:
     """One row per (key, entity_type) found, with the number of occurrences.
 
-    ``names`` has columns ``name`` (up to ``longest_name`` tokens, matched exactly) and
-    ``entity_type``.  ``recogniser`` maps a batch of texts to lists of entity
+    ``names`` is as in :func:`find_names`.  ``recogniser`` maps a batch of texts to lists of entity
     types and runs in an iterator of Arrow batches.
     """
-    toks = F.coalesce(F.regexp_extract_all(F.col(text_column), F.lit(TOKEN), 0), F.array().cast("array<string>"))
-    runs = [
-        F.transform(F.slice(toks, 1, F.greatest(F.size(toks) - n + 1, F.lit(0))), lambda _, at, n=n: F.array_join(F.slice(toks, at + 1, n), " "))
-        for n in range(1, longest_name + 1)
-    ]
-    grams = df.select(*key_columns, F.explode(F.concat(*runs)).alias("gram"))
-    lookup = names.select(F.col("name").alias("gram"), "entity_type").distinct()
-    found = grams.join(lookup, "gram").groupBy(*key_columns, "entity_type").agg(F.count(F.lit(1)).alias("occurrences"))
-    if recogniser is None:
-        return found
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def recognise(texts: pd.Series) -> pd.Series:
-        return recogniser(texts.fillna(""))
-
-    extra = (
-        df.select(*key_columns, F.explode(recognise(F.col(text_column))).alias("entity_type"))
-        .groupBy(*key_columns, "entity_type")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    return found.unionByName(extra).groupBy(*key_columns, "entity_type").agg(F.sum("occurrences").alias("occurrences"))
+    types = find_names(df, text_column, key_columns, names).select(*key_columns, F.explode("entity_types").alias("entity_type"))
+    if recogniser is not None:
+
+        @F.pandas_udf(T.ArrayType(T.StringType()))
+        def recognise(texts: pd.Series) -> pd.Series:
+            return recogniser(texts.fillna(""))
+
+        types = types.unionByName(df.select(*key_columns, F.explode(recognise(F.col(text_column))).alias("entity_type")))
+    return types.groupBy(*key_columns, "entity_type").agg(F.count(F.lit(1)).alias("occurrences"))

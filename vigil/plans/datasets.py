@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions import row_checks as rc
-from vigil.operators.annotate import annotate_flagged, failed_names, flag_rules
+from vigil.operators.annotate import annotate_flagged, flag_rules, invalid_rows, issue_names, valid_rows
 from vigil.operators.compare import compare_report
 from vigil.operators.dataset_checks import (
     CURATED_AGGREGATES,
@@ -28,7 +28,8 @@ from vigil.operators.rules import rule
 from vigil.operators.save import save_results
 from vigil.plans import plant_rules as pr
 from vigil.plans.readings import failing_rules_long
-from vigil.sources.io import OutputConfig, job_dir, read_table
+from vigil.sources.io import OutputConfig, job_dir, read_table, replace_partitions
+from vigil.sources.versioned import VersionedTable
 
 
 def _valid(c: str) -> F.Column:
@@ -394,40 +395,44 @@ def dataset_comparison(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(path).select("maintenance_id", "row_extra", "row_missing", "changed_columns")
 
 
-def maintenance_medallion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bronze raw loads, a current silver table per record, and a quarantine table.
+def load_maintenance(loads: DataFrame, machines: DataFrame, out_dir: str) -> VersionedTable:
+    """Take maintenance loads into bronze, silver and quarantine; returns the table behind the last two.
 
-    The silver upsert keeps the latest load per ``maintenance_id`` across the
-    existing silver rows and the new loads, so re-running a load leaves the
-    same tables.
+    Bronze keeps each load unchanged, one folder per ``ingest_date``.  The newest version of each
+    record is conformed, checked and merged into one table with its issues, from which
+    :func:`maintenance_silver` and :func:`maintenance_quarantine` read.  Both therefore change at the
+    same moment: a record that turns faulty leaves silver as it enters quarantine, and the reverse.
+    Loads can come one by one, together, late or again; the tables end up the same.
     """
-    raw = read_table(spark, base_dir, "maintenance_records")
-    machines = read_table(spark, base_dir, "machines")
-    out_dir = out_dir or job_dir(spark, "maintenance_medallion")
-    bronze = os.path.join(out_dir, "bronze")
-    raw.write.mode("overwrite").parquet(bronze)
-    current = latest_per_key(spark.read.parquet(bronze), "maintenance_id", "ingest_date").withColumn(
-        "maintenance_type", F.lower(F.trim(F.col("maintenance_type")))
-    )
-    current = current.select(*raw.columns)
+    replace_partitions(loads, os.path.join(out_dir, "bronze"), ["ingest_date"])
+    newest = latest_per_key(loads, "maintenance_id", "ingest_date").withColumn("maintenance_type", F.lower(F.trim("maintenance_type")))
     ctx = pr.plant_context().with_refs({"machines": machines})
-    flagged = flag_rules(current, pr.maintenance_current_rules(), ctx)
-    annotated = annotate_flagged(flagged)
-    save_results(
-        annotated,
-        OutputConfig(os.path.join(out_dir, "silver"), mode="overwrite"),
-        OutputConfig(os.path.join(out_dir, "quarantine"), mode="overwrite"),
-        persist=True,
-    )
-    errors = failed_names(flagged, "error")
-    warns = failed_names(flagged, "warn")
-    return flagged.frame.select(
+    table = VersionedTable(os.path.join(out_dir, "records"), "maintenance_id", "ingest_date")
+    table.merge(annotate_flagged(flag_rules(newest.select(*loads.columns), pr.maintenance_current_rules(), ctx)))
+    return table
+
+
+def maintenance_silver(records: DataFrame) -> DataFrame:
+    """Current records without errors."""
+    return valid_rows(records)
+
+
+def maintenance_quarantine(records: DataFrame) -> DataFrame:
+    """Current records with any issue, and their issues."""
+    return invalid_rows(records)
+
+
+def maintenance_medallion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all maintenance records and tell, for each current record, which rules it breaks."""
+    out_dir = out_dir or job_dir(spark, "maintenance_medallion")
+    table = load_maintenance(read_table(spark, base_dir, "maintenance_records"), read_table(spark, base_dir, "machines"), out_dir)
+    return table.read(spark).select(
         "maintenance_id",
         "ingest_date",
         "maintenance_type",
-        errors.alias("error_rules"),
-        warns.alias("warning_rules"),
-        errors.isNull().alias("is_valid"),
+        issue_names("_errors").alias("error_rules"),
+        issue_names("_warnings").alias("warning_rules"),
+        F.col("_errors").isNull().alias("is_valid"),
     )
 
 

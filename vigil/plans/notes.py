@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from vigil.functions import pii
 from vigil.operators.annotate import annotate_flagged, flag_rules
-from vigil.operators.named_entities import find_named_entities
+from vigil.operators.named_entities import find_named_entities, find_names
 from vigil.operators.rules import rule
 from vigil.operators.save import save_results
 from vigil.plans import plant_rules as pr
@@ -73,16 +73,15 @@ def pii_entity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def plant_name_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Names to look for, derived from the plant's own tables.
+    """Names to look for: the plant's list of known names and those its own tables hold.
 
     Technician handles (the notes' authors) are PERSON names; facility zones
     of the machine registry are LOCATION names.
     """
-    people = read_table(spark, base_dir, "shift_notes").select(F.col("author").alias("name")).distinct()
-    places = read_table(spark, base_dir, "machines").select(F.col("facility_zone").alias("name")).distinct()
-    return people.withColumn("entity_type", F.lit("PERSON")).unionByName(
-        places.withColumn("entity_type", F.lit("LOCATION"))
-    ).where(F.col("name").isNotNull() & (F.col("name") != ""))
+    listed = read_table(spark, base_dir, "known_names").select(F.col("full_name").alias("name"), "entity_type")
+    people = read_table(spark, base_dir, "shift_notes").select(F.col("author").alias("name"), F.lit("PERSON").alias("entity_type"))
+    places = read_table(spark, base_dir, "machines").select(F.col("facility_zone").alias("name"), F.lit("LOCATION").alias("entity_type"))
+    return listed.unionByName(people.distinct()).unionByName(places.distinct())
 
 
 def pii_named_entities(spark: SparkSession, base_dir: str, names: DataFrame | None = None, recogniser=None) -> DataFrame:
@@ -92,6 +91,13 @@ def pii_named_entities(spark: SparkSession, base_dir: str, names: DataFrame | No
     return find_named_entities(notes, "note_text", ["note_id"], names, recogniser)
 
 
+def site_report_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where site reports mention known people and places: one row per mention."""
+    reports = read_table(spark, base_dir, "site_reports").dropDuplicates(["report_id"])
+    names = read_table(spark, base_dir, "known_names").select(F.col("full_name").alias("name"), "entity_type")
+    return find_names(reports, "report_text", ["report_id"], names)
+
+
 INVENTORY_TABLES = ("shift_notes", "site_reports", "maintenance_records", "sensor_readings", "quality_rules", "documents", "pages", "conversations", "events")
 
 

@@ -154,6 +154,36 @@ def stream_window_duplicates(spark: SparkSession, base_dir: str, out_dir: str |
     return duplicated
 
 
+def mark_reading_days(rows: DataFrame) -> DataFrame:
+    """Whole days of readings with ``mean_exceeded``, ``duplicated`` and the issues these give."""
+    value = F.when(~F.isnan("reading_value"), F.col("reading_value"))
+    high = rows.groupBy("window_start", "sensor_type").agg(F.avg(value).alias("mean")).where(F.col("mean") > _cap())
+    repeated = rows.groupBy("window_start", "reading_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    marked = rows.join(high, ["window_start", "sensor_type"], "left").join(repeated, ["window_start", "reading_id"], "left")
+    issues = [
+        F.when(F.col("mean").isNotNull(), F.struct(F.lit("window_mean_within_cap").alias("name"), F.format_string("the day's mean is %s", "mean").alias("message"))),
+        F.when(F.col("copies").isNotNull(), F.struct(F.lit("reading_id_unique_in_window").alias("name"), F.format_string("%s rows of the day share the id", "copies").alias("message"))),
+    ]
+    return marked.select(
+        *rows.columns,
+        F.col("mean").isNotNull().alias("mean_exceeded"),
+        F.col("copies").isNotNull().alias("duplicated"),
+        F.when(F.coalesce("mean", "copies").isNotNull(), F.array_compact(F.array(*issues))).alias("_errors"),
+    )
+
+
+def stream_window_row_marks(spark: SparkSession, base_dir: str, out_dir: str | None = None, stream: DataFrame | None = None) -> DataFrame:
+    """Readings of days whose mean breaks the type's cap, and readings whose id repeats within the day.
+
+    Readings that came before their day broke the cap are quarantined too, and those of days that
+    fall below it again are let go.
+    """
+    out_dir = out_dir or job_dir(spark, "stream_window_row_marks")
+    source = stream if stream is not None else readings_stream(spark, base_dir)
+    sc.judge_event_days(source, mark_reading_days, out_dir, os.path.join(out_dir, "_checkpoint"), "reading_timestamp")
+    return sc.quarantined_days(spark, out_dir).select("reading_id", "ingest_date", "window_start", "sensor_type", "mean_exceeded", "duplicated")
+
+
 def stream_foreign_key_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream-static reference check of each reading's sensor; failures are quarantined."""
     out_dir = out_dir or job_dir(spark, "stream_foreign_key_check")
@@ -210,3 +240,12 @@ SELECT reading_id, sensor_id,
        sensor_id IS NOT NULL AND sensor_id NOT IN (SELECT sensor_id FROM sensors WHERE sensor_id IS NOT NULL) AS sensor_missing
 FROM sensor_readings
 """
+
+ROWS_OF_FLAGGED_DAYS_SQL = r"""
+WITH r AS (SELECT *, time_bucket(INTERVAL 1 DAY, reading_timestamp) AS window_start FROM sensor_readings WHERE reading_timestamp IS NOT NULL),
+marks AS (SELECT *, coalesce(avg(CASE WHEN NOT isnan(reading_value) THEN reading_value END) OVER (PARTITION BY window_start, sensor_type)
+    > CASE sensor_type WHEN 'temperature' THEN 100 WHEN 'pressure' THEN 10 WHEN 'vibration' THEN 10
+      WHEN 'humidity' THEN 100 WHEN 'voltage' THEN 260 END, false) AS mean_exceeded,
+    count(*) OVER (PARTITION BY window_start, reading_id) > 1 AS duplicated FROM r)
+SELECT reading_id, ingest_date, window_start, sensor_type, mean_exceeded, duplicated FROM marks WHERE mean_exceeded OR duplicated
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import datetime, timedelta
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -261,3 +261,45 @@ def mark_window_rows(
     flagged = tagged.join(windows.select("window_start", *keys).distinct(), ["window_start", *keys], "left_semi")
     issues = F.array(F.struct(F.lit(issue).alias("name"), F.lit("row belongs to a flagged event-time window").alias("message")))
     flagged.withColumn("_errors", issues).write.mode("overwrite").parquet(quarantine_path)
+
+
+def judge_event_days(
+    stream: DataFrame,
+    judge: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    checkpoint: str,
+    event_time: str,
+) -> None:
+    """Judge a stream's rows by whole event-time days, rows that came earlier or later included.
+
+    Every micro-batch first adds its rows to a log of arrivals, kept by UTC day of ``event_time``.
+    Then the days it touched are judged again from the log, and their part of the quarantine is
+    replaced.  No state is held between batches and no row is ever too late.  ``judge`` takes all
+    logged rows of some days, with ``window_start``, and returns them with an array ``_errors``
+    that is NULL for rows in order.  A batch that is run again after a stop replaces its own rows
+    in the log, so neither restarts nor the borders between batches change the result.  Rows
+    without event time belong to no day.
+    """
+    log, quarantine = os.path.join(out_dir, "arrivals"), os.path.join(out_dir, "quarantine")
+    day = F.floor(F.unix_timestamp(event_time) / 86_400).cast("int")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = batch.where(F.col(event_time).isNotNull()).withColumn("event_day", day).withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(arrived.hint("rebalance", "event_day"), log, ["event_day", "batch_id"])
+        logged = spark.read.schema(arrived.schema).parquet(log)
+        days = [r[0] for r in logged.where(F.col("batch_id") == batch_id).select("event_day").distinct().collect()]  # calendar days
+        rows = logged.where(F.col("event_day").isin(days)).drop("batch_id")
+        judged = judge(rows.withColumn("window_start", F.timestamp_seconds(F.col("event_day") * F.lit(86_400))))
+        # Replacing a day needs at least one row of it: an empty row clears days that are in order now.
+        # The one without a day gives the quarantine its columns before any row needs it.
+        spare = spark.createDataFrame([(d,) for d in [*days, None]], "event_day int")
+        marked = judged.where(F.col("_errors").isNotNull()).unionByName(spare, allowMissingColumns=True)
+        replace_partitions(marked.hint("rebalance", "event_day"), quarantine, ["event_day"])
+
+    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def quarantined_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that :func:`judge_event_days` holds in quarantine now."""
+    return spark.read.parquet(os.path.join(out_dir, "quarantine")).where(F.col("_errors").isNotNull()).drop("event_day")
