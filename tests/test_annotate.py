@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 
@@ -21,58 +23,62 @@ from vigil.operators.rules import RuleDefinitionError, RunContext, rule, rules_f
 
 CTX = RunContext.create(now=dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), run_id="run-1", user_metadata={"job": "nightly"})
 
-# Tank levels made up for these tests: one tank without a number, one without a fluid, two levels out of range.
-TANKS = [
-    (70, 55, "brine"),
-    (71, 97, "water"),
-    (None, 40, "water"),
-    (73, 9, "brine"),
-    (74, 61, "acid"),
-    (75, 88, ""),
-    (76, 60, "water"),
-    (77, 310, "water"),
-    (71, 42, "brine"),
-    (78, 35, "brine"),
-]
-SCHEMA = "tank long, level long, fluid string"
+SCHEMA = "parcel long, weight double, route string"
+ROUTES = ("north", "south", "Coast", " ", "", None)
+
+
+def parcels(seed: int, n: int = 300) -> list[tuple]:
+    """Random parcels made up for a test: repeats, NULLs, NaN, and weights at and beside the limits."""
+    draw = random.Random(seed)
+    weights = (None, float("nan"), float("inf"), 2.5, math.nextafter(2.5, 0), 31.0, math.nextafter(31.0, 99), 7.25, -1.0)
+    return [(draw.choice((None, *range(40))), draw.choice(weights), draw.choice(ROUTES)) for _ in range(n)]
 
 
 def code_rules():
     return [
-        rule(rc.is_not_null("tank"), "error"),
-        rule(rc.is_in_range("level", 18, 120), "warn"),
-        rule(rc.is_not_null_and_not_empty("fluid"), "error"),
-        rule(rc.is_in_list("fluid", ["water", "brine"]), "warn"),
+        rule(rc.is_not_null("parcel"), "error"),
+        rule(rc.is_in_range("weight", 2.5, 31), "warn"),
+        rule(rc.is_not_null_and_not_empty("route"), "error"),
+        rule(rc.is_in_list("route", ["north", "south"]), "warn"),
     ]
 
 
-def test_annotation_keeps_rows_and_splits(spark):
-    df = spark.createDataFrame(TANKS, SCHEMA)
+def expected_issues(row) -> tuple[list[str] | None, list[str] | None]:
+    """The rules above in plain Python; NaN is greater than every limit, as in Spark."""
+    parcel, weight, route = row
+    errors = ["parcel_is_not_null"] * (parcel is None) + ["route_is_not_null_and_not_empty"] * (route in (None, ""))
+    off = weight is not None and (math.isnan(weight) or not 2.5 <= weight <= 31)
+    warnings = ["weight_is_in_range"] * off + ["route_is_in_list"] * (route is not None and route not in ("north", "south"))
+    return errors or None, warnings or None
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_annotation_equals_a_plain_evaluation(spark, seed):
+    rows = parcels(seed)
+    df = spark.createDataFrame(rows, SCHEMA)
     annotated = annotate(df, code_rules(), CTX)
-    assert annotated.count() == len(TANKS)
+    got = annotated.select(*df.columns, issue_names("_errors"), issue_names("_warnings")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((*r, *expected_issues(r))) for r in rows)
     valid, quarantine = split(annotated)
-    errors = annotated.where("_errors IS NOT NULL").count()
-    assert valid.count() + errors == len(TANKS)
-    assert errors == 2
-    assert quarantine.count() == 5
-    assert set(valid.columns) == set(df.columns)
+    assert valid.count() == sum(expected_issues(r)[0] is None for r in rows)
+    assert quarantine.count() == sum(expected_issues(r) != (None, None) for r in rows)
+    assert valid.columns == df.columns
 
 
 def test_issue_fields_and_metadata(spark):
-    df = spark.createDataFrame(TANKS, SCHEMA)
-    annotated = annotate(df, code_rules(), CTX)
-    issue = annotated.where("tank IS NULL").select("_errors").first()[0][0]
-    assert issue["name"] == "tank_is_not_null"
+    df = spark.createDataFrame([(None, 7.25, "north")], SCHEMA)
+    issue = annotate(df, code_rules(), CTX).select("_errors").first()[0][0]
+    assert issue["name"] == "parcel_is_not_null"
     assert issue["run_id"] == "run-1"
     assert issue["function"] == "is_not_null"
     assert issue["user_metadata"] == {"job": "nightly"}
 
 
 def test_rule_metadata_wins(spark):
-    df = spark.createDataFrame(TANKS, SCHEMA)
-    r = rule(rc.is_in_range("level", 18, 120), "warn", user_metadata={"job": "format"})
-    issue = annotate(df, [r], CTX).where("level = 9").select("_warnings").first()[0][0]
-    assert issue["user_metadata"] == {"job": "format"}
+    df = spark.createDataFrame([(3, 99.0, "north")], SCHEMA)
+    r = rule(rc.is_in_range("weight", 2.5, 31), "warn", user_metadata={"job": "scales"})
+    issue = annotate(df, [r], CTX).select("_warnings").first()[0][0]
+    assert issue["user_metadata"] == {"job": "scales"}
 
 
 def test_result_column_clash_raises(spark):
@@ -82,23 +88,21 @@ def test_result_column_clash_raises(spark):
 
 
 def test_explode_gives_one_row_per_issue(spark):
-    df = spark.createDataFrame(TANKS, SCHEMA)
-    annotated = annotate(df, code_rules(), CTX)
-    issues = explode_issues(annotated, keep=["tank"])
-    per_row = annotated.selectExpr("coalesce(size(_errors), 0) + coalesce(size(_warnings), 0) AS n").groupBy().sum("n").first()[0]
-    assert issues.count() == per_row
+    rows = parcels(3)
+    issues = explode_issues(annotate(spark.createDataFrame(rows, SCHEMA), code_rules(), CTX), keep=["parcel"])
+    assert issues.count() == sum(len(names or []) for r in rows for names in expected_issues(r))
 
 
 def test_declarative_equals_code(spark):
-    df = spark.createDataFrame(TANKS, SCHEMA)
+    df = spark.createDataFrame(parcels(4), SCHEMA)
     defs = [
-        {"criticality": "error", "check": {"function": "is_not_null", "arguments": {"column": "tank"}}},
-        {"criticality": "warn", "check": {"function": "is_in_range", "arguments": {"column": "level", "min_limit": 18, "max_limit": 120}}},
-        {"criticality": "error", "check": {"function": "is_not_null_and_not_empty", "arguments": {"column": "fluid"}}},
-        {"criticality": "warn", "check": {"function": "is_in_list", "arguments": {"column": "fluid", "allowed": ["water", "brine"]}}},
+        {"criticality": "error", "check": {"function": "is_not_null", "arguments": {"column": "parcel"}}},
+        {"criticality": "warn", "check": {"function": "is_in_range", "arguments": {"column": "weight", "min_limit": 2.5, "max_limit": 31}}},
+        {"criticality": "error", "check": {"function": "is_not_null_and_not_empty", "arguments": {"column": "route"}}},
+        {"criticality": "warn", "check": {"function": "is_in_list", "arguments": {"column": "route", "allowed": ["north", "south"]}}},
     ]
-    a = annotate(df, rules_from_dicts(defs), CTX).select("tank", issue_names("_errors"), issue_names("_warnings"))
-    b = annotate(df, code_rules(), CTX).select("tank", issue_names("_errors"), issue_names("_warnings"))
+    a = annotate(df, rules_from_dicts(defs), CTX).select("parcel", issue_names("_errors"), issue_names("_warnings"))
+    b = annotate(df, code_rules(), CTX).select("parcel", issue_names("_errors"), issue_names("_warnings"))
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
 
 

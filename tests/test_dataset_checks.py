@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import warnings
 
 import pytest
@@ -88,14 +89,31 @@ def test_verdict_check_duplicates_do_not_multiply(spark):
     assert flagged.frame.count() == 2
 
 
-def test_compare_datasets_extra_missing_changed(spark):
-    cur = spark.createDataFrame([("p7", 20, 4.5, "a"), ("p7", None, 6.0, "b"), ("q2", 31, 1.0, "c")], "part string, bin int, weight double, clerk string")
-    ref = spark.createDataFrame([("p7", 20, 4.5, "d"), ("p7", None, 6.5, "e"), ("r9", 8, 2.0, "f")], "part string, bin int, weight double, clerk string")
-    out = compare_report(cur, ref, ["part", "bin"], exclude_columns=["clerk"], check_missing_records=True)
-    rows = sorted((r["part"], r["bin"], r["row_extra"], r["row_missing"], r["changed_columns"]) for r in out.collect())
-    assert rows == [("p7", None, False, False, ["weight"]), ("q2", 31, True, False, None), ("r9", 8, False, True, None)]
-    log = out.where("part = 'p7'").select(parse_diff_log("diff_log").alias("d")).first()["d"]
-    assert log["weight"]["actual"] == "6.0" and log["weight"]["expected"] == "6.5"
+def test_comparison_equals_a_plain_one(spark):
+    """Two random snapshots made up for the test, with NULL in keys and values."""
+    draw = random.Random(11)
+    keys = [(line, stop) for line in (None, "", "a", "A", "b") for stop in (None, 0, 1, 2, 3)]
+    snapshot = lambda: {k: (draw.choice((None, 0.5, 1.5)), draw.choice((None, "", "on")), draw.random()) for k in draw.sample(keys, 18)}
+    now, before = snapshot(), snapshot()
+    schema = "line string, stop int, delay double, state string, noise double"
+    frames = [spark.createDataFrame([(*k, *v) for k, v in side.items()], schema) for side in (now, before)]
+    expected = {}
+    for k in now.keys() | before.keys():
+        if k in now and k in before:
+            changed = [c for c, x, y in zip(("delay", "state"), now[k], before[k]) if x != y]
+            if changed:
+                expected[k] = (False, False, changed)
+        else:
+            expected[k] = (k in now, k in before, None)
+    rows = compare_report(*frames, ["line", "stop"], exclude_columns=["noise"], check_missing_records=True).collect()
+    assert len(rows) == len(expected)
+    assert {(r["line"], r["stop"]): (r["row_extra"], r["row_missing"], r["changed_columns"]) for r in rows} == expected
+
+
+def test_difference_log_holds_both_values(spark):
+    now, before = (spark.createDataFrame([("a", v)], "line string, delay double") for v in (0.5, None))
+    log = compare_report(now, before, ["line"]).select(parse_diff_log("diff_log").alias("d")).first()["d"]
+    assert (log["delay"]["actual"], log["delay"]["expected"]) == ("0.5", None)
 
 
 def test_scans_grow_with_the_number_of_rules_only(spark, out_dir):

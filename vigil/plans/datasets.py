@@ -28,7 +28,7 @@ from vigil.operators.rules import rule
 from vigil.operators.save import save_results
 from vigil.plans import plant_rules as pr
 from vigil.plans.readings import failing_rules_long
-from vigil.sources.io import OutputConfig, job_dir, read_table, replace_partitions
+from vigil.sources.io import OutputConfig, append_run, job_dir, read_table, replace_partitions
 from vigil.sources.versioned import VersionedTable
 
 
@@ -450,8 +450,7 @@ def _write_evidence(spark: SparkSession, rows: list, out_dir: str) -> DataFrame:
     """Store each discovery's evidence (row count and distinct count of the key)."""
     evidence = spark.createDataFrame(rows, EVIDENCE_SCHEMA)
     path = os.path.join(out_dir, "key_evidence")
-    evidence.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_run(evidence, path)
 
 
 def key_discovery(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import metrics as m
-from vigil.sources.io import job_dir, read_table
+from vigil.operators.day_summaries import monthly_answers, store_day_summaries
+from vigil.sources.io import append_run, job_dir, read_table
 
 
 def failure_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,8 +28,7 @@ def metric_spikes(spark: SparkSession, base_dir: str, out_dir: str | None = None
     flags = m.metric_spikes(m.daily_error_rates(read_table(spark, base_dir, "run_metrics")))
     out_dir = out_dir or job_dir(spark, "metric_spikes")
     path = os.path.join(out_dir, "metric_anomalies")
-    flags.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_run(flags, path)
 
 
 def metric_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,6 +39,13 @@ def metrics_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.drilldown(read_table(spark, base_dir, "run_metrics"), read_table(spark, base_dir, "rule_outcomes"))
 
 
+def period_summaries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise the readings day by day, then answer for every month from the stored summaries alone."""
+    path = os.path.join(out_dir or job_dir(spark, "period_summaries"), "day_summaries")
+    store_day_summaries(read_table(spark, base_dir, "sensor_readings"), path)
+    return monthly_answers(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the same tables that state what the jobs above return.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.annotate import annotate_flagged, flag_rules
+from vigil.operators.column_order import column_orders, order_rules
 from vigil.operators.governance import schema_changes
 from vigil.operators.profile import (
     candidates_to_rule_rows,
@@ -22,23 +23,21 @@ from vigil.operators.rules import rules_from_dicts
 from vigil.operators.save import save_results
 from vigil.plans import plant_rules as pr
 from vigil.sources.catalog import match_tables, register_tables
-from vigil.sources.io import OutputConfig, job_dir, read_table
+from vigil.sources.io import OutputConfig, append_run, job_dir, read_table
 from vigil.sources.rule_table import load_rule_set, rule_rows_to_definitions, store_rule_sets
 
 
-def append_profile(spark: SparkSession, stats: DataFrame, table_name: str, path: str) -> None:
-    """Append statistics with table name and run time to a profile table."""
-    stats.select(
-        F.lit(table_name).alias("table_name"), "*", F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("run_time")
-    ).write.mode("append").parquet(path)
+def append_profile(stats: DataFrame, table_name: str, path: str, run: str | None = None) -> DataFrame:
+    """Append statistics with table name and run time to a profile table; returns the run's rows."""
+    now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    return append_run(stats.select(F.lit(table_name).alias("table_name"), "*", now.alias("run_time")), path, run)
 
 
 def profile_statistics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     readings = read_table(spark, base_dir, "sensor_readings")
     out_dir = out_dir or job_dir(spark, "profile_statistics")
     path = os.path.join(out_dir, "profiles")
-    append_profile(spark, statistics_of(readings), "sensor_readings", path)
-    return spark.read.parquet(path).drop("table_name", "run_time")
+    return append_profile(statistics_of(readings), "sensor_readings", path).drop("table_name", "run_time")
 
 
 def profile_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,9 +55,10 @@ def profile_catalog(
     out_dir = out_dir or job_dir(spark, "profile_catalog")
     database = register_tables(spark, base_dir, ["machines", "machine_cycles", "maintenance_records", "sensors"], out_dir)
     path = os.path.join(out_dir, "profiles")
+    run = uuid.uuid4().hex
     for name in match_tables(spark, database, include, exclude):
-        append_profile(spark, statistics_of(spark.table(f"{database}.{name}")), name, path)
-    return spark.read.parquet(path).drop("run_time")
+        profiles = append_profile(statistics_of(spark.table(f"{database}.{name}")), name, path, run)
+    return profiles.drop("run_time")
 
 
 def profile_generate_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,6 +93,19 @@ def rule_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
     return suggest_rules(read_table(spark, base_dir, "machine_cycles"))
 
 
+#: Tables searched for columns that never exceed others.
+ORDERED_TABLES = ("sensor_readings", "sensors", "machines", "maintenance_records", "machine_cycles")
+
+
+def column_order_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Columns that stay at or below others in at least 95% of rows; the orders are stored as proposed rules."""
+    out_dir = out_dir or job_dir(spark, "column_order_rules")
+    found = [column_orders(read_table(spark, base_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in ORDERED_TABLES]
+    orders = append_run(reduce(DataFrame.unionByName, found), os.path.join(out_dir, "orders"))
+    store_rule_sets(order_rules(orders), os.path.join(out_dir, "rules"))
+    return orders
+
+
 #: Tables whose data is at hand for a new profile.
 REPROFILED_TABLES = ("sensor_readings", "maintenance_records", "machine_cycles", "shift_notes")
 
@@ -120,6 +133,4 @@ def schema_change_reprofile(spark: SparkSession, base_dir: str, out_dir: str | N
     profiles = [statistics_of(read_table(spark, base_dir, name)).select(F.lit(name).alias("_data"), "column_name", *counts) for name in sorted(wanted)]
     result = columns.join(reduce(DataFrame.unionByName, profiles), ["_data", "column_name"]).select("table_name", "column_name", "last_break", *counts)
     path = os.path.join(out_dir or job_dir(spark, "schema_change_reprofile"), "profiles")
-    run = uuid.uuid4().hex
-    result.withColumn("run_id", F.lit(run)).write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("run_id") == run).drop("run_id")
+    return append_run(result, path)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -54,6 +55,7 @@ class InputConfig:
     options: Mapping[str, str] = field(default_factory=dict)
     is_streaming: bool = False
     schema: str | None = None
+    row_limit: int | None = None
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,28 @@ class OutputConfig:
 
 
 def read_input(spark: SparkSession, config: InputConfig) -> DataFrame:
-    """Batch or streaming read of a table or a path."""
+    """Batch or streaming read of a table or a path.
+
+    A schema that holds the column of the option ``columnNameOfCorruptRecord`` keeps malformed CSV and
+    JSON records there; see :func:`split_malformed`.  ``row_limit`` bounds a trial run on a batch source.
+    """
+    if config.row_limit is not None and config.is_streaming:
+        raise ValueError("a row limit needs a batch source")
     reader = spark.readStream if config.is_streaming else spark.read
     if config.schema:
         reader = reader.schema(config.schema)
     if config.format is None:
-        return reader.table(config.location)
-    return reader.format(config.format).options(**dict(config.options)).load(config.location)
+        df = reader.table(config.location)
+    else:
+        df = reader.format(config.format).options(**dict(config.options)).load(config.location)
+    return df if config.row_limit is None else df.limit(config.row_limit)
+
+
+def split_malformed(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that were read whole, without ``column``; and the others, with their text there and what could be read."""
+    if column not in df.columns:
+        return df, df.limit(0).withColumn(column, F.lit(None).cast("string"))
+    return df.where(F.col(column).isNull()).drop(column), df.where(F.col(column).isNotNull())
 
 
 def write_output(df: DataFrame, config: OutputConfig) -> None:
@@ -121,3 +138,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def append_run(df: DataFrame, path: str, run: str | None = None) -> DataFrame:
+    """Append rows to a history table under the id of one run, and return that run's rows as stored.
+
+    Several parts of one run can share an id that the caller gives.
+    """
+    run = run or uuid.uuid4().hex
+    df.withColumn("_run", F.lit(run)).write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path).where(F.col("_run") == run).drop("_run")
