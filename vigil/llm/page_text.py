@@ -94,8 +94,12 @@ def skipped_parts(names: list[str], parents: list[int], asides: list[bool], size
     return skipped
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Cut a page into (kind, value, aside): ``text`` pieces, ``tag`` names, and whether it stands in a part without article text."""
+def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """Cut a page into (kind, value, aside, framed) with ``text`` pieces and ``tag`` names.
+
+    ``aside`` tells whether it stands in a part without article text, and ``framed`` whether it can
+    belong to the article: inside ``article`` or ``main``, or anywhere if the page marks neither.
+    """
     found: list[tuple[str, str, int]] = []  # with the innermost element; element 0 is the page
     names, parents, asides, sizes = [""], [0], [False], [0]
     open_parts: list[int] = [0]
@@ -133,15 +137,19 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     if at < len(page):
         add_text(page[at:])
     skipped = skipped_parts(names, parents, asides, sizes)
+    framed = [name in ARTICLE and not skip for name, skip in zip(names, skipped)]
+    framed[0] = not any(framed)
+    for k in range(1, len(names)):
+        framed[k] |= framed[parents[k]]
     for kind, value, element in found:
-        yield kind, value, skipped[element]
+        yield kind, value, skipped[element], framed[element]
 
 
 def count_tokens(page: str | None) -> list[tuple[str, int, int]]:
     """In a page that marks its article: each tag's uses inside and outside it, and as "" the longest text outside."""
     counts: dict[str, list[int]] = {}
     longest, inside = 0, False
-    for kind, value, aside in tokens(page or ""):
+    for kind, value, aside, _ in tokens(page or ""):
         if aside:
             continue
         if kind == "text":
@@ -166,9 +174,7 @@ def fit_tag_weights(pages: DataFrame, page: str = "html", key: str = "page_id",
         .select(F.explode(count(page)).alias("c"))
         .groupBy("c.tag")
         .agg(F.sum("c.inside").alias("inside"), F.sum("c.outside").alias("outside"), F.max("c.outside").alias("most"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "tag")
-        .limit(500)
-        .collect()
+        .collect()  # a row per tag name in the sample
     )
     most = max([OUTSIDE, *(float(r["most"]) for r in rows if not r["tag"])])
     weights = {r["tag"]: -max(0.1, most * r["outside"] / (r["inside"] + r["outside"])) for r in rows if r["tag"]}
@@ -178,14 +184,15 @@ def fit_tag_weights(pages: DataFrame, page: str = "html", key: str = "page_id",
 def main_text(page: str | None, weights: Mapping[str, float] = MappingProxyType({})) -> str:
     """The blocks of the best-scoring stretch, in page order, joined by an empty line; empty if no word scores.
 
-    Each word scores 1, each tag its weight (``UNSEEN`` if it has none; an inline tag costs no more
-    than that).  White space inside a block becomes one space.
+    Each word scores 1, each tag its weight.  Inline tags, tags without weight and tags that can stand
+    within the article cost ``UNSEEN`` at most: an article may be built from any of them, whatever the
+    marked pages use.  White space inside a block becomes one space.
     """
     best, best_start, best_end = 0.0, 0, 0
     total, start = 0.0, 0
     blocks: list[str] = []
     words: list[str] = []
-    for kind, value, aside in [*tokens(page or ""), ("tag", "html", False)]:
+    for kind, value, aside, framed in [*tokens(page or ""), ("tag", "html", False, False)]:
         if kind == "text":
             if not aside:
                 words.append(value)
@@ -205,7 +212,8 @@ def main_text(page: str | None, weights: Mapping[str, float] = MappingProxyType(
                 best, best_start, best_end = total, start, len(blocks)
         words.clear()
         if not aside:
-            total += weights.get(value, UNSEEN)
+            cost = weights.get(value, UNSEEN)
+            total += max(UNSEEN, cost) if framed and value not in ARTICLE else cost
     return "\n\n".join(blocks[best_start:best_end])
 
 
