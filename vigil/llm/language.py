@@ -60,11 +60,10 @@ def sample_languages(docs: DataFrame, lang: str, key: str, most: int) -> DataFra
     return docs.where(F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 40)) < share * (1 << 40))
 
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most_docs: int = 3_000, most_words: int = 50_000) -> LanguageModel:
-    """Count the words of a sample of about ``most_docs`` labelled documents and keep the ``most_words`` commonest.
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", most_docs: int = 3_000) -> LanguageModel:
+    """Count the words of a sample of about ``most_docs`` labelled documents and keep those met twice in a language.
 
-    The sample is drawn per language, and commonest means the largest share of a language, so that
-    rare languages keep theirs.
+    The sample is drawn per language, so that rare languages keep their share.
     """
     labelled = sample_languages(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, lang, text), lang, key, most_docs)
     words = labelled.select(lang, F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("word <> ''")
@@ -73,8 +72,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], {}, {})
-    share = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col(lang))
-    rows = counts.where("n > 1").orderBy(share.desc(), lang, "word").limit(most_words).collect()
+    rows = counts.where("n > 1").orderBy(lang, "word").collect()  # as many as the sample has
     at = {x: k for k, x in enumerate(languages)}
     by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     by_gram: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -115,7 +113,7 @@ class Scorer:
         starts: list[int] = []
         owners: list[int] = []
         for string in strings:
-            words = WORD.findall(string.lower())
+            words = [word for word in WORD.findall(string.lower()) if any(map(str.isalpha, word))]  # not ½ or ²
             self.at[string] = self.next if words else 0
             for word in words:
                 if (known := self.model.words.get(word)) is not None:
