@@ -6,6 +6,8 @@ A word is a run of bytes other than space and the controls 0x09 to 0x0D, which i
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
@@ -64,20 +66,31 @@ def send_few_texts(spark: SparkSession, rows: int = 2_000) -> None:
         spark.conf.set(name, str(rows))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, so that the next step of a long job starts from a small worker."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed pages otherwise
+    if trim:
+        trim(0)
+
+
 _held: list = [None, None]
 
 
 def worker_state(key: object, make: Callable[[], T]) -> T:
     """The one object that a worker keeps from task to task; asking with a new key replaces it."""
     if _held[0] != key:
-        _held[:] = None, None  # free the old one before the new one is made
+        if _held[1] is not None:  # free the old one before the new one is made
+            _held[:] = None, None
+            return_memory()
         _held[:] = key, make()
     return _held[1]
 
 
 def free_worker() -> None:
     """Drop what an earlier step left in this worker, for steps that keep nothing."""
-    worker_state(None, object)
+    worker_state(None, lambda: None)
 
 
 def as_bytes(column: pa.Array) -> list[bytes | None]:

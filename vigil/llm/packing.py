@@ -11,18 +11,33 @@ import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.common import send_few_texts, store, worker_state
 
 SEPARATOR = (0).to_bytes(4, "little")
-#: Space-separated strings whose ids a worker keeps, and pieces of one length that one task numbers on average.
-CACHE_STRINGS, BLOCK_ROWS = 300_000, 20_000
+#: Space-separated strings, and parts of these, whose ids a worker keeps.
+CACHE_STRINGS, CACHE_PARTS = 200_000, 1_200_000
+#: Pieces of one length that one task numbers on average.
+BLOCK_ROWS = 20_000
+
+
+class Remembered(dict[str, bytes]):
+    """The results of a function, worked out when first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        super().__init__({"": b""})
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
 
 
 class SpaceTokenizer:
@@ -30,7 +45,8 @@ class SpaceTokenizer:
 
     Most strings between spaces are Latin letters with punctuation behind them, which such a
     tokenizer cuts in two; each part goes straight to its merge rules.  All others take the
-    tokenizer's full path.  Strings met before are remembered.
+    tokenizer's full path.  Strings met before are remembered, and parts, which cost most and recur
+    in many strings, for longer.
     """
 
     STRING = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -42,37 +58,28 @@ class SpaceTokenizer:
         self.model = self.tokenizer.model
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}  # how the model writes ß to ÿ
-        self.forget()
-
-    def forget(self) -> None:
-        self.strings: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.strings, self.parts = Remembered(self.string), Remembered(self.part)
 
     def part(self, part: str) -> bytes:
         """Ids of a run of lower-case letters, or of punctuation."""
-        if (known := self.parts.get(part)) is None:
-            tokens = self.model.tokenize(part.translate(self.spelling))
-            known = self.parts[part] = array("I", [x.id for x in tokens]).tobytes()
-        return known
+        return array("I", [x.id for x in self.model.tokenize(part.translate(self.spelling))]).tobytes()
 
     def string(self, string: str) -> bytes:
         if found := self.STRING.fullmatch(string):
-            return self.part(found[1].lower()) + self.part(found[2])
+            return self.parts[found[1].lower()] + self.parts[found[2]]
         return array("I", self.tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text and the separator, as little-endian unsigned 32-bit numbers."""
         strings = (text or "").replace("\n", " ").split(" ")
-        if len(self.strings) > CACHE_STRINGS:
-            self.forget()
-        known = self.strings
-        for string in set(strings).difference(known):
-            known[string] = self.string(string)
-        return b"".join(map(known.__getitem__, strings)) + SEPARATOR
+        for known, most in ((self.strings, CACHE_STRINGS), (self.parts, CACHE_PARTS)):
+            if len(known) > most:
+                known.clear()
+        return b"".join(map(self.strings.__getitem__, strings)) + SEPARATOR
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
-    """One row per piece: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
+def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per piece: ``key``, ``keep``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
     A document's ids end with the separator 0.  Only documents of more than ``most`` ids are cut,
     into pieces of ``most``; the last may be shorter.  A null text counts as empty: one separator.
@@ -93,7 +100,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: s
         fields = [pa.array([r[k] for r in rows], kind) for k, (_, kind) in enumerate(kinds)]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, [name for name, _ in kinds]))
 
-    pieces = docs.select(key, cut(text).alias("_pieces")).select(key, F.explode("_pieces").alias("_p")).select(key, "_p.*")
+    pieces = docs.select(key, *keep, cut(text).alias("_pieces")).select(key, *keep, F.explode("_pieces").alias("_p")).select(key, *keep, "_p.*")
     return pieces if with_ids else pieces.drop("ids")
 
 
@@ -141,36 +148,66 @@ def plan_slots(counts: Mapping[int, int], most: int) -> Iterator[tuple[int, int,
                 put(free, first + full, number - full)
 
 
-def pack(pieces: DataFrame, most: int = 2048, key: str = "doc_id") -> DataFrame:
+def in_stretches(docs: DataFrame, stretches: int) -> DataFrame:
+    """Add ``stretch``, from 0: which of so many equal parts of a stored table's row order a row stands in.
+
+    ``docs`` is read straight from the Parquet files that a sorted table was written to.  Rows that
+    come from elsewhere have no such order and are all in stretch 0.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return docs.withColumn("stretch", F.lit(0))
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    rows = docs.select("*", part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    parts = rows.groupBy("_part").agg(F.count("*").alias("_rows"))  # a row per file
+    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    parts = parts.select(F.col("_part").alias("_of"), before.alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    stretch = F.floor((F.col("_before") + F.col("_row")) * stretches / F.col("_all")).cast("int")
+    return rows.join(parts, F.col("_part") == F.col("_of")).select(*[c for c in docs.columns if c != "stretch"], stretch.alias("stretch"))
+
+
+def pack(pieces: DataFrame, most: int = 2048, key: str = "doc_id", stretch: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; a sequence's pieces stand gapless from 0.
 
     ``pieces`` has a ``length`` from 1 to ``most`` in each row and is read twice, so store it first.
     An empty table gives an empty one.  Rows equal in key, piece and checksum may swap slots.
+
+    With the name of a column ``stretch`` of a few numbers from 0, each stretch is packed by itself and
+    sequences are numbered stretch after stretch, which keeps a training order up to that grain.
     """
     rows = pieces.count()
     order = F.xxhash64(key, "piece", "ids_crc32")
-    blocked = pieces.withColumn("_block", F.pmod(order, F.lit(max(1, rows // BLOCK_ROWS))))
-    per_block = store(blocked.groupBy("length", "_block").agg(F.count("*").alias("_rows")))
-    counts = {r["length"]: r["n"] for r in per_block.groupBy("length").agg(F.sum("_rows").alias("n")).collect()}  # at most `most` rows
-    runs = sorted(plan_slots(counts, most))
-    table = np.array(runs, np.int64).reshape(-1, 6)
+    # Pieces of one kind are equal in stretch and length.
+    kind = F.col("length") if stretch is None else F.col(stretch) * (most + 1) + F.col("length")
+    blocked = pieces.withColumn("_kind", kind.cast("long")).withColumn("_block", F.pmod(order, F.lit(max(1, rows // BLOCK_ROWS))))
+    per_block = store(blocked.groupBy("_kind", "_block").agg(F.count("*").alias("_rows")))
+    counts: dict[int, dict[int, int]] = {}
+    for r in per_block.groupBy("_kind").agg(F.sum("_rows").alias("n")).collect():  # at most `most` rows a stretch
+        counts.setdefault(r["_kind"] // (most + 1), {})[r["_kind"] % (most + 1)] = r["n"]
+    runs, opened = [], 0
+    for part, lengths in sorted(counts.items()):
+        planned = list(plan_slots(lengths, most))
+        runs += [(part * (most + 1) + length, rank, opened + first, *rest) for length, rank, first, *rest in planned]
+        opened += max(first + -(-n // each) for _, _, first, each, _, n in planned)
+    table = np.array(sorted(runs), np.int64).reshape(-1, 6)
     shared = pieces.sparkSession.sparkContext.broadcast(table)  # a few runs per length
 
     @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
-    def slot(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+    def slot(kinds: pa.Array, ranks: pa.Array) -> pa.Array:
         t = shared.value
-        length, rank = lengths.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
-        found = np.empty(len(length), np.int64)
-        for one in np.unique(length):
+        kind, rank = kinds.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
+        found = np.empty(len(kind), np.int64)
+        for one in np.unique(kind):
             low, high = np.searchsorted(t[:, 0], [one, one + 1])
-            here = length == one
+            here = kind == one
             found[here] = low + np.searchsorted(t[low:high, 1], rank[here], "right") - 1
         _, start, first, each, offset, _ = t[found].T if len(t) else np.zeros((6, 0), np.int64)
         turn, place = np.divmod(rank - start, each)
-        return pa.StructArray.from_arrays([pa.array(first + turn), pa.array(offset + place * length)], ["sequence_id", "offset"])
+        return pa.StructArray.from_arrays([pa.array(first + turn), pa.array(offset + place * (kind % (most + 1)))], ["sequence_id", "offset"])
 
-    before = per_block.withColumn("_before", F.sum("_rows").over(Window.partitionBy("length").orderBy("_block")) - F.col("_rows")).drop("_rows")
-    within = Window.partitionBy("length", "_block").orderBy(order, key, "piece", "ids_crc32")
-    ranked = blocked.withColumn("_rank", F.row_number().over(within) - 1).join(store(before), ["length", "_block"])
+    before = per_block.withColumn("_before", F.sum("_rows").over(Window.partitionBy("_kind").orderBy("_block")) - F.col("_rows")).drop("_rows")
+    within = Window.partitionBy("_kind", "_block").orderBy(order, key, "piece", "ids_crc32")
+    ranked = blocked.withColumn("_rank", F.row_number().over(within) - 1).join(store(before), ["_kind", "_block"])
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return ranked.select(*kept, slot("length", (F.col("_rank") + F.col("_before")).cast("long")).alias("_slot")).select(*kept, "_slot.*")
+    return ranked.select(*kept, slot("_kind", (F.col("_rank") + F.col("_before")).cast("long")).alias("_slot")).select(*kept, "_slot.*")
