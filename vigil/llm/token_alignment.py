@@ -32,7 +32,7 @@ from vigil.llm.piece_tokens import SPACE, PieceTokenizer
 #: How a byte-level vocabulary of ranks cuts texts before it merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Partitions of the pairs, runs that merge at once on average, and parts of texts that a worker remembers.
-PARTITIONS, FAN_IN, CACHE_PARTS = 16, 64, 500_000
+PARTITIONS, FAN_IN, CACHE_PARTS = 16, 64, 900_000
 
 Group = tuple[list[int], list[int]]
 Part = tuple[bytes, bytes, int, int, int]
