@@ -47,6 +47,11 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
+@pytest.fixture(scope="module")
+def tag_weights(spark):
+    return page_text.fit_tag_weights(spark.read.parquet(os.path.join(data_dir("sf0.001"), "pages.parquet")))
+
+
 def words(text):
     return (text or "").encode().split()
 
@@ -200,6 +205,25 @@ def test_rare_languages_stay_in_a_bounded_sample(spark):
     assert 10 < language.sample_languages(docs, "lang", "doc_id", 40).count() < 80
 
 
+def test_words_of_a_sample_all_count_and_number_signs_are_no_letters(spark):
+    """60,000 made-up words, of which the last alone tells the language."""
+    common_words = " ".join(f"{a}{b}{c}{d}" for a in "bcdfghjklm" for b in "aeiouy" for c in "bcdfghjklmnpqrstvwxz" for d in "abcdefghijklmnopqrstuvwxyzäöüßéèêàáâçñóòôíìîúùûøåæœðþ"[:50])
+    rows = [(1, "xx", f"{common_words} {common_words} zzzuq zzzuq"), (2, "yy", f"{common_words} {common_words} zzzuk zzzuk")]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    scorer = language.Scorer(model)
+    assert len(model.words) == 60_002
+    assert [scorer.predict(text)[0] for text in ("zzzuq", "zzzuk", "½ ² 5", "٣", "", None)] == ["xx", "yy", "und", "und", "und", "und"]
+
+
+@pytest.mark.parametrize("tag", ["div", "section", "li", "td", "blockquote", "p"])
+@pytest.mark.parametrize("frame", [("<article>", "</article>"), ("<main>", "</main>"), ('<div id="story">', "</div>")])
+def test_main_text_keeps_short_paragraphs_of_any_tag(spark, tag_weights, tag, frame):
+    """Pages made up for the test: one article in tags that the pages table uses only around articles."""
+    blocks = [" ".join(f"w{k}" for k in range(n)) for n in (5, 31, 3, 12, 4)]
+    page = "<html><body><div class='menu'>Home About</div>" + frame[0] + "".join(f"<{tag}>{b}</{tag}>" for b in blocks) + frame[1] + "<footer>Imprint</footer></body></html>"
+    assert page_text.main_text(page, tag_weights) == "\n\n".join(blocks)
+
+
 def test_main_text_leaves_page_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies</div><nav><a href="/">Home</a></nav>
     <article><h1>Salt &amp; sea</h1><p>One  two<br>three <b>fo</b>ur<p>Five<script>var x="</p>";</script> six<div id="comments"><p>First!</p></div>
@@ -296,6 +320,24 @@ def test_pipeline_returns_the_ids_of_every_piece(spark, odd_docs):
     assert len(rows) >= odd_docs.count() and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
 
 
+def test_early_documents_land_in_early_sequences(spark, out_dir):
+    """A stored table in training order, over several files; its texts are made up for the test."""
+    rows = [(k, "word " * (1 + 37 * k % 900)) for k in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(out_dir + "/docs")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(out_dir + "/docs"), "").collect()
+    held = defaultdict(list)
+    for r in packed:
+        held[r["sequence_id"]].append((r["offset"], r["length"], r["doc_id"]))
+    assert len(packed) == len(rows) and sorted(held) == list(range(len(held)))
+    last = -1
+    for _, pieces in sorted(held.items()):
+        ends = np.cumsum([length for _, length, _ in sorted(pieces)])
+        assert [at for at, _, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 2048
+        parts = {doc_id * 16 // len(rows) for _, _, doc_id in pieces}
+        assert len(parts) == 1 and min(parts) >= last
+        last = min(parts)
+
+
 def test_plan_equals_best_fit_over_single_pieces():
     rng = random.Random(4)
     for _ in range(30):
