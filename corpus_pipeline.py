@@ -38,8 +38,13 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into sequences of 2048 tokens; every piece carries its ids."""
-    return packing.pack(common.store(packing.cut_documents(docs, jobs.tokenizer_path(), with_ids=True)))
+    """Tokenise the mix and pack it into sequences of 2048 tokens; every piece carries its ids.
+
+    Sequences are numbered in training order, which is the order of the stored rows, by sixteenths.
+    """
+    ordered = packing.in_stretches(docs, 16)
+    pieces = common.store(packing.cut_documents(ordered, jobs.tokenizer_path(), with_ids=True, keep=["stretch"]))
+    return packing.pack(pieces, stretch="stretch").drop("stretch")
 
 
 STAGES = [
