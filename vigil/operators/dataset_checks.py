@@ -6,8 +6,8 @@ no row is added or dropped.  Verdicts are reduced to one row per key before the
 join, so duplicate reference keys never multiply rows.  The verdict side of a
 join is an aggregate; Spark broadcasts it when its measured size is under the
 broadcast threshold (adaptive execution checks the real size at run time), and
-otherwise runs a shuffle join whose skewed partitions adaptive execution
-splits.  Aggregates use partial (map-side) aggregation, so a hot key is
+otherwise runs a shuffle join, in which all rows of one key meet in one task.
+Aggregates use partial (map-side) aggregation, so a hot key is
 pre-aggregated before any shuffle.
 """
 
