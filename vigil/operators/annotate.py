@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +57,27 @@ class Flagged:
     ctx: RunContext
 
 
-def flag_rules(df: DataFrame, rules: Sequence[Rule], ctx: RunContext) -> Flagged:
-    """Evaluate every rule into helper boolean columns, keeping every input row."""
+def lacks_columns(df: DataFrame, r: Rule, ctx: RunContext) -> bool:
+    """True if ``df`` lacks a column or field that the rule's check or filter names."""
+    try:
+        scoped = df.withColumn("__dq_in_scope", F.coalesce(F.expr(r.filter), F.lit(False))) if r.filter else df
+        prepared = r.check.build(scoped, replace(ctx, source=scoped), "__dq_")
+        (prepared.frame or scoped).select(prepared.violated, prepared.message)
+    except AnalysisException as problem:
+        if (problem.getCondition() or "").split(".")[0] in ("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND"):
+            return True
+        raise
+    return False
+
+
+def flag_rules(df: DataFrame, rules: Sequence[Rule], ctx: RunContext, on_missing: str = "raise") -> Flagged:
+    """Evaluate every rule into helper boolean columns, keeping every input row.
+
+    A rule on a column that the input lacks raises an error.  With ``on_missing="flag"`` it fails on
+    every row instead, with a message that says it was not evaluated.
+    """
+    if on_missing not in ("raise", "flag"):
+        raise ValueError(f"on_missing must be 'raise' or 'flag', not '{on_missing}'")
     input_columns = tuple(df.columns)
     names = unique_names(rules)
     frame = df
@@ -70,6 +90,12 @@ def flag_rules(df: DataFrame, rules: Sequence[Rule], ctx: RunContext) -> Flagged
     for i, (r, name) in enumerate(zip(rules, names)):
         tag = f"__dq{i}_"
         scope_col = f"{tag}in_scope"
+        if on_missing == "flag" and lacks_columns(df, r, ctx):
+            spec = FlagSpec(r, name, f"__dqv{i}", f"__dqm{i}", f"__dqs{i}")
+            specs.append(spec)
+            message = F.lit(f"Rule '{name}' was not evaluated: the data lacks a column that it names")
+            projections += [F.lit(True).alias(spec.violated), message.alias(spec.message), F.lit(True).alias(spec.in_scope)]
+            continue
         scope = F.coalesce(F.expr(r.filter), F.lit(False)) if r.filter else F.lit(True)
         if r.check.kind == "dataset" and r.filter:
             frame = frame.withColumn(scope_col, scope)
@@ -150,9 +176,13 @@ def annotate(
     ctx: RunContext,
     errors_column: str = ERRORS,
     warnings_column: str = WARNINGS,
+    on_missing: str = "raise",
 ) -> DataFrame:
-    """Every input row plus its error and warning issues (NULL when none)."""
-    return annotate_flagged(flag_rules(df, rules, ctx), errors_column, warnings_column)
+    """Every input row plus its error and warning issues (NULL when none).
+
+    ``on_missing`` says what becomes of rules on absent columns; see :func:`flag_rules`.
+    """
+    return annotate_flagged(flag_rules(df, rules, ctx, on_missing), errors_column, warnings_column)
 
 
 def valid_rows(annotated: DataFrame, errors_column: str = ERRORS, warnings_column: str = WARNINGS, strict: bool = False) -> DataFrame:

@@ -3,12 +3,15 @@
 Each check computes a small verdict relation (one row per key, or one row in
 all) and joins it back to the input so that every input row gets a verdict and
 no row is added or dropped.  Verdicts are reduced to one row per key before the
-join, so duplicate reference keys never multiply rows.  The verdict side of a
-join is an aggregate; Spark broadcasts it when its measured size is under the
-broadcast threshold (adaptive execution checks the real size at run time), and
-otherwise runs a shuffle join, in which all rows of one key meet in one task.
-Aggregates use partial (map-side) aggregation, so a hot key is
-pre-aggregated before any shuffle.
+join, so duplicate reference keys never multiply rows.  Aggregates use partial
+(map-side) aggregation, so a hot key is pre-aggregated before any shuffle.
+
+The join back has two steps.  The verdicts of the ``HOT_KEYS`` keys with the
+most rows are broadcast, and the other verdicts are joined by key.  Rows that the
+first step settled take part in the second one too, since a row is never
+duplicated, but they are dealt out by the partition they come from and not by
+their key.  So no task receives a hot key's rows, however many there are.
+Inputs of at most ``SMALL_INPUT`` bytes, which one task can hold, skip the first step.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 import re
 import uuid
 import warnings
+from functools import reduce
+from operator import and_, or_
 from typing import Any, Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,39 +56,86 @@ def _scope(df: DataFrame, tag: str) -> Column:
 
 def _rows_in_scope(df: DataFrame, ctx: RunContext, tag: str) -> DataFrame:
     """The run's input rows that the rule's filter lets through."""
-    source = df if ctx.source is None else ctx.source
+    source = _source(df, ctx)
     return source.where(_scope(source, tag))
 
 
+def _source(df: DataFrame, ctx: RunContext) -> DataFrame:
+    return df if ctx.source is None else ctx.source
+
+
+def _row_count(df: DataFrame, tag: str, column: str) -> str | None:
+    """The verdict column that counts a key's rows; with a filter it counts too few of them to be of use."""
+    return None if f"{tag}in_scope" in df.columns else column
+
+
 def _expr(df: DataFrame, column: str | Column) -> Column:
     if isinstance(column, Column):
         return column
     return F.col(f"`{column}`") if column in df.columns else F.expr(column)
 
 
+#: Any key with more than a thousandth of the rows is among so many keys with the most rows.
+HOT_KEYS = 1_000
+SMALL_INPUT = 1 << 30
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size, made from file sizes without reading any row."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def join_back(
     df: DataFrame,
     verdicts: DataFrame,
     keys: Sequence[str | Column],
     verdict_keys: Sequence[str],
     tag: str,
+    source: DataFrame,
     null_safe: bool = True,
+    rows: str | None = None,
 ) -> DataFrame:
-    """Left-join a one-row-per-key verdict relation; every input row is kept once."""
-    renamed = verdicts
-    key_names = []
-    for i, k in enumerate(verdict_keys):
-        new = f"{tag}k{i}"
-        renamed = renamed.withColumnRenamed(k, new)
-        key_names.append(new)
-    conds = []
-    for k, vk in zip(keys, key_names):
-        left = _expr(df, k)
-        conds.append(left.eqNullSafe(F.col(vk)) if null_safe else left == F.col(vk))
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return df.join(renamed, on=cond, how="left")
+    """Left-join a one-row-per-key verdict relation; every input row is kept once.
+
+    ``source`` is the run's input.  Its keys with the most rows are read from the
+    verdict column ``rows`` where there is one, and counted otherwise.  Streams,
+    whose keys cannot be counted beforehand, take a plain join.
+    """
+    values = [c for c in verdicts.columns if c not in verdict_keys]
+    names, hot_names = ([f"{tag}{kind}{i}" for i in range(len(keys))] for kind in "kh")
+    verdict, hot_verdict, is_hot, place = (f"{tag}{c}" for c in ("verdict", "hot_verdict", "is_hot", "place"))
+    by_key = verdicts.select(*[F.col(k).alias(n) for k, n in zip(verdict_keys, names)], F.struct(*values).alias(verdict))
+
+    def equal(left: Sequence[Column], right: Sequence[str]) -> Column:
+        pairs = [a.eqNullSafe(F.col(b)) if null_safe else a == F.col(b) for a, b in zip(left, right)]
+        return reduce(and_, pairs)
+
+    of_row = [_expr(df, k) for k in keys]
+    if df.isStreaming or _estimated_bytes(source) <= SMALL_INPUT:
+        joined, found = df.join(by_key, equal(of_row, names), "left"), F.col(verdict)
+    else:
+        if rows is not None:
+            busiest = verdicts.orderBy(F.desc(rows)).limit(HOT_KEYS)
+            hot = busiest.select(*[F.col(k).alias(n) for k, n in zip(verdict_keys, hot_names)], F.struct(*values).alias(hot_verdict))
+        else:
+            counted = source.groupBy(*[_expr(source, k).alias(n) for k, n in zip(keys, hot_names)]).count()
+            busiest = counted.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count")
+            judged = by_key.join(F.broadcast(busiest), equal([F.col(n) for n in hot_names], names)).select(*names, F.col(verdict).alias(hot_verdict))
+            hot = busiest.join(F.broadcast(judged), equal([F.col(n) for n in hot_names], names), "left").drop(*names)
+        joined = df.join(F.broadcast(hot.withColumn(is_hot, F.lit(True))), equal(of_row, hot_names), "left")
+        settled = F.col(is_hot).isNotNull()
+        if not null_safe:  # a key with a NULL part matches nothing
+            settled = reduce(or_, [k.isNull() for k in of_row], settled)
+        # A task's partition number is the same when it runs again, so a lost executor moves no row.
+        joined = joined.withColumn(place, F.when(settled, F.spark_partition_id() + 1).otherwise(0))
+        # Always zero, but no literal: the optimizer would turn that into a filter, and deal all rows by key.
+        zero = F.pmod(F.hash(*names), F.lit(1))
+        by_key = by_key.withColumn(f"{tag}zero", zero)
+        joined = joined.join(by_key, equal(of_row, names) & (F.col(place) == F.col(f"{tag}zero")), "left")
+        found = F.coalesce(hot_verdict, verdict)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], found.alias(verdict)).select(
+        *[F.col(f"`{c}`") for c in df.columns], *[F.col(verdict)[c].alias(c) for c in values]
+    )
 
 
 def _dataset_check(function, columns, build, arguments=None, name_hint=None) -> Check:
@@ -114,7 +166,7 @@ def is_unique(columns: Sequence[str] | str, nulls_distinct: bool = True) -> Chec
         if nulls_distinct:
             base = base.where(" AND ".join(f"`{n}` IS NOT NULL" for n in names))
         counts = base.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{tag}copies"))
-        frame = join_back(df, counts, cols, names, tag, null_safe=not nulls_distinct)
+        frame = join_back(df, counts, cols, names, tag, _source(df, ctx), not nulls_distinct, _row_count(df, tag, f"{tag}copies"))
         copies = F.col(f"{tag}copies")
         message = F.concat(
             F.lit(f"Value of ({', '.join(cols)}) is not unique: "),
@@ -157,7 +209,7 @@ def foreign_key(
             .distinct()
             .withColumn(f"{tag}found", F.lit(True))
         )
-        frame = join_back(df, ref_keys, cols, names, tag, null_safe=False)
+        frame = join_back(df, ref_keys, cols, names, tag, _source(df, ctx), null_safe=False)
         present = F.col(f"{tag}found").isNotNull()
         all_set = F.lit(True)
         for c in cols:
@@ -232,11 +284,13 @@ def _aggr_check(
             scoped = scoped.where(row_filter)
         if gb:
             names = [f"{tag}g{i}" for i in range(len(gb))]
-            grouped = scoped.groupBy(*[_expr(df, g).alias(n) for g, n in zip(gb, names)]).agg(agg.alias(value_col))
+            grouped = scoped.groupBy(*[_expr(df, g).alias(n) for g, n in zip(gb, names)]).agg(
+                agg.alias(value_col), F.count(F.lit(1)).alias(f"{tag}rows")
+            )
             dtype = grouped.schema[value_col].dataType
             if not _numeric(dtype):
                 raise TypeError(f"aggregate '{aggr_type}' returns {dtype.simpleString()}, not a number")
-            frame = join_back(df, grouped, gb, names, tag, null_safe=True)
+            frame = join_back(df, grouped, gb, names, tag, _source(df, ctx), rows=_row_count(df, tag, f"{tag}rows"))
         else:
             single = scoped.agg(agg.alias(value_col))
             dtype = single.schema[value_col].dataType
@@ -329,14 +383,14 @@ def verdict_check(
     keys = list(merge_columns or [])
 
     def build(df: DataFrame, ctx: RunContext, tag: str) -> Prepared:
-        result = verdicts(df if ctx.source is None else ctx.source, ctx)
+        result = verdicts(_source(df, ctx), ctx)
         cond_col = f"{tag}cond"
         if keys:
             names = [f"{tag}m{i}" for i in range(len(keys))]
             reduced = result.groupBy(*[F.col(f"`{k}`").alias(n) for k, n in zip(keys, names)]).agg(
                 F.bool_or(F.col(f"`{condition_column}`")).alias(cond_col)
             )
-            frame = join_back(df, reduced, keys, names, tag, null_safe=True)
+            frame = join_back(df, reduced, keys, names, tag, _source(df, ctx))
         else:
             reduced = result.agg(F.bool_or(F.col(f"`{condition_column}`")).alias(cond_col))
             frame = df.crossJoin(F.broadcast(reduced))
