@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -44,3 +46,15 @@ def test_discover_key_prefers_narrow_then_early_columns(spark):
     assert not discover_key(dup).success
     with_null = spark.createDataFrame([(None, "a"), (2, "b")], "n int, p string")
     assert discover_key(with_null).key_columns == ("p",)
+
+
+def test_discover_key_equals_brute_force(spark):
+    draw = random.Random(3)
+    for width in (2, 3, 4, 6, 9):
+        rows = list({tuple(draw.choice([0.0, 1.5, None] if c == 1 else range(width)) for c in range(4)) for _ in range(30)})
+        found = discover_key(spark.createDataFrame(rows, "a int, b double, c int, d int"), sample_rows=6)
+        keys = [
+            c for n in (1, 2, 3) for c in combinations(range(4), n)
+            if all(r[i] is not None for r in rows for i in c) and len({tuple(r[i] for i in c) for r in rows}) == len(rows)
+        ]
+        assert found.key_columns == (tuple("abcd"[i] for i in keys[0]) if keys else None)

@@ -72,30 +72,19 @@ def _candidate_columns(df: DataFrame) -> list[str]:
     ]
 
 
-def discover_key(df: DataFrame, max_width: int = 3, rsd: float = 0.05) -> KeyResult:
-    """The smallest column combination that identifies every row, verified exactly.
-
-    Search goes by width, and within a width by sorted column positions, so the
-    first verified combination is the answer.  One pass collects the row
-    count, NULL counts and a HyperLogLog estimate per column.  A combination
-    with a NULL cannot be a key; nor can one whose product of (generously
-    inflated) per-column estimates is under the row count, since a
-    combination never has more distinct values than that product.  Each
-    remaining candidate is confirmed with an exact grouped count.  If whole
-    rows repeat, no subset can be unique and the search stops at once.
+def discover_key(df: DataFrame, max_width: int = 3, sample_rows: int = 5_000) -> KeyResult:
+    """The smallest column combination that identifies every row, verified over all rows.
+
+    Search goes by width, and within a width by sorted column positions.  A combination with a NULL
+    cannot be a key.  Nor can one that repeats among the first ``sample_rows`` rows read, which rules
+    out most combinations; all others of a width are verified together, in one pass over the table.
+    If whole rows repeat, no subset can be unique and the search stops at once.
     """
     cols = _candidate_columns(df)
-    positions = {c: i for i, c in enumerate(df.columns)}
-    cols.sort(key=lambda c: positions[c])
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)]
-    aggs += [F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"__hll_{i}") for i, c in enumerate(cols)]
-    stats = df.agg(*aggs).collect()[0]
-    n = stats["__n"]
+    counts = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{c}`").isNull()) for c in cols]).first()
+    n = counts[0]
     if n == 0:
         return KeyResult(False, None, 0, None, 0)
-    nulls = {c: stats[f"__null_{i}"] for i, c in enumerate(cols)}
-    estimate = {c: stats[f"__hll_{i}"] * (1 + 5 * rsd) for i, c in enumerate(cols)}
     whole = df.select(
         *[
             F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f"`{f.name}`")
@@ -105,20 +94,31 @@ def discover_key(df: DataFrame, max_width: int = 3, rsd: float = 0.05) -> KeyRes
     if _has_repeats(whole, list(df.columns)):
         return KeyResult(False, None, n, None, 1)
     checked = 1
-    usable = [c for c in cols if nulls[c] == 0]
+    usable = [c for c, nulls in zip(cols, counts[1:]) if nulls == 0]
     for width in range(1, max_width + 1):
-        for combo in combinations(usable, width):
-            bound = 1.0
-            for c in combo:
-                bound *= estimate[c]
-            if bound < n:
-                continue
-            checked += 1
-            if not _has_repeats(df, list(combo)):
-                return KeyResult(True, tuple(combo), n, n, checked)
+        combos = list(combinations(usable, width))
+        checked += len(combos)
+        for rows in (df.limit(sample_rows), df):
+            repeated = _repeated(rows, combos)
+            combos = [c for i, c in enumerate(combos) if i not in repeated]
+        if combos:
+            return KeyResult(True, combos[0], n, n, checked)
     return KeyResult(False, None, n, None, checked)
 
 
+def _repeated(df: DataFrame, combos: Sequence[tuple[str, ...]]) -> set[int]:
+    """Which column combinations, by place in ``combos``, hold the same values in several rows.
+
+    Values are compared by 128 bits of hashes, so that one pass serves combinations of any types.
+    """
+    if not combos:
+        return set()
+    columns = [[F.col(f"`{c}`") for c in combo] for combo in combos]
+    digests = F.array(*[F.struct(F.lit(i).alias("combo"), F.xxhash64(*c).alias("a"), F.xxhash64(F.lit(1), *c).alias("b")) for i, c in enumerate(columns)])
+    copies = df.select(F.inline(digests)).groupBy("combo", "a", "b").count().where("count > 1")
+    return {r[0] for r in copies.select("combo").distinct().collect()}
+
+
 def _has_repeats(df: DataFrame, combo: list[str]) -> bool:
     repeated = df.groupBy(*[F.col(f"`{c}`") for c in combo]).count().where(F.col("count") > 1)
     return len(repeated.limit(1).collect()) > 0

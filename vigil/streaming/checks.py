@@ -150,29 +150,28 @@ def mark_late(
     day_column: str,
     delay: timedelta,
     ignore_after: datetime | None = None,
+    batch_id: int = 0,
 ) -> DataFrame:
     """Add ``is_late``: the event time is before its day's watermark.
 
     A day's watermark is the greatest event time of all earlier days, minus
     ``delay``; times after ``ignore_after`` (clock faults) do not move it.
-    Per-day maxima are kept in a small state table, one row per day, which
-    survives restarts; the running maximum over days is a window over that
-    table only.
+    The state table holds each micro-batch's maxima per day in a partition of
+    their own.  A stop at any point leaves those of finished batches as they
+    were, and a batch that runs again replaces its own.  The running maximum
+    over days is a window over that table only.
     """
-    spark = batch.sparkSession
     ts = F.col(event_time)
     usable = ts if ignore_after is None else F.when(ts <= F.lit(ignore_after), ts)
-    maxima = batch.groupBy(day_column).agg(F.max(usable).alias("max_ts"))
-    if path_exists(spark, state_path):
-        maxima = maxima.unionByName(spark.read.parquet(state_path))
-    maxima = maxima.groupBy(day_column).agg(F.max("max_ts").alias("max_ts"))
-    maxima = maxima.checkpoint(eager=True)
+    maxima = batch.groupBy(day_column).agg(F.max(usable).alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    replace_partitions(maxima, state_path, ["batch_id"])
+    seen = batch.sparkSession.read.schema(maxima.schema).parquet(state_path).where(F.col("batch_id") <= batch_id)
+    maxima = seen.groupBy(day_column).agg(F.max("max_ts").alias("max_ts"))
     from pyspark.sql import Window
 
     # One row per day: a single-partition running maximum is bounded by the number of days.
     w = Window.orderBy(day_column).rowsBetween(Window.unboundedPreceding, -1)
     marks = maxima.select(day_column, (F.max("max_ts").over(w) - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS")).alias("watermark"))
-    maxima.write.mode("overwrite").parquet(state_path)
     out = batch.join(F.broadcast(marks), day_column, "left")
     late = F.coalesce(ts < F.col("watermark"), F.lit(False))
     return out.withColumn("is_late", late).drop("watermark")
@@ -193,7 +192,7 @@ def late_quarantine_stream(
     state = os.path.join(checkpoint, "_watermarks")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = mark_late(batch, state, event_time, day_column, delay, ignore_after)
+        marked = mark_late(batch, state, event_time, day_column, delay, ignore_after, batch_id)
         marked = marked.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             replace_partitions(marked.select(*batch.columns, "is_late", "batch_id"), os.path.join(out_dir, "arrivals"), ["batch_id"])
