@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from vigil.operators import anomaly
 from vigil.operators import metrics as m
 from vigil.operators.anomaly import fit_robust, score_robust
 from vigil.operators.governance import schema_changes
@@ -88,3 +89,17 @@ def test_schema_changes_classification(spark):
         ("d", "added", False),
     ]
     assert F is not None
+
+
+def test_rows_meet_their_segment_centers_without_a_shuffle(spark, monkeypatch):
+    rows = spark.range(400).select((F.col("id") % 2).cast("string").alias("kind"), F.col("id").cast("double").alias("x"))
+    measured, plans = anomaly.exact_percentiles, []
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return measured(df, *args, **kwargs)
+
+    monkeypatch.setattr(anomaly, "exact_percentiles", noted)
+    model = {r["segment"]: r["center"] for r in anomaly.fit_robust(rows, ["x"], segment="kind").collect()}
+    assert model == {"0": 199.0, "1": 200.0, None: 199.5}
+    assert "strategy=broadcast" in plans[1]

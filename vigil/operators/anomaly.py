@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vigil.operators.quantiles import exact_percentiles, null_safe_join
 
 MAD_TO_SIGMA = 1.4826
+#: A model of so many segments still goes to every task as a whole.
+SMALL_MODEL = 100_000
 MODEL_SCHEMA = "model_name string, segment string, feature string, version int, center double, scale double, n bigint"
 
 
@@ -28,6 +30,15 @@ def _long(df: DataFrame, features: Sequence[str], segment: str | None) -> DataFr
     return df.select(seg.alias("segment"), F.inline(items)).where(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
+def _join_segments(df: DataFrame, segments: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+    """Join rows with a table of one row per segment, leaving them where they are if there are few segments.
+
+    Dealing rows out by segment would send all rows of a frequent one to a single task.
+    """
+    few = segments.limit(SMALL_MODEL + 1).count() <= SMALL_MODEL
+    return df.join(F.broadcast(segments) if few else segments, condition, how)
+
+
 def fit_robust(
     df: DataFrame,
     features: Sequence[str],
@@ -49,11 +60,11 @@ def fit_robust(
         long = long.where("segment IS NOT NULL").unionByName(long.withColumn("segment", F.lit(None).cast("string")))
     keys = ["segment", "feature"]
     stats = long.groupBy(*keys).agg(F.stddev_samp("x").alias("sd"), F.count(F.lit(1)).alias("n"))
-    medians = exact_percentiles(long, keys, "x", [0.5], prefix="center")
-    centers = null_safe_join(stats, medians.select(*keys, F.col("center0").alias("center")), keys)
-    c = centers.select(F.col("segment").alias("c_segment"), F.col("feature").alias("c_feature"), "center")
-    dev = long.join(
-        c, F.col("segment").eqNullSafe(F.col("c_segment")) & (F.col("feature") == F.col("c_feature"))
+    medians = exact_percentiles(long, keys, "x", [0.5], prefix="center").select(*keys, F.col("center0").alias("center")).checkpoint()
+    centers = null_safe_join(stats, medians, keys)
+    c = medians.select(F.col("segment").alias("c_segment"), F.col("feature").alias("c_feature"), "center")
+    dev = _join_segments(
+        long, c, F.col("segment").eqNullSafe(F.col("c_segment")) & (F.col("feature") == F.col("c_feature"))
     ).select("segment", "feature", F.abs(F.col("x") - F.col("center")).alias("d"))
     mads = exact_percentiles(dev, keys, "d", [0.5], prefix="mad").select(*keys, F.col("mad0").alias("mad"))
     model = null_safe_join(centers, mads, keys).select("segment", "feature", "center", "sd", "n", "mad")

@@ -46,9 +46,10 @@ def exact_percentiles(
         F.col("__v").isNotNull() & ~F.isnan("__v")
     )
     counts = vals.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    # Without a given number, Spark makes as many partitions as the values need.
+    spread = [partitions] if partitions else []
     staged = (
-        counts.repartitionByRange(n_parts, *groups, "__v")
+        counts.repartitionByRange(*spread, *groups, "__v")
         .withColumn("__pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
