@@ -91,3 +91,11 @@ def test_rules_on_absent_columns(spark):
     assert [[x["name"] for x in r["_errors"]] for r in marked] == [["one_code"], ["named", "one_code"]]
     assert [[x["name"] for x in r["_warnings"]] for r in marked] == [["town_known", "named_adults"]] * 2
     assert all("not evaluated" in x["message"] for r in marked for x in r["_warnings"])
+
+
+@pytest.mark.parametrize("name", ["unique", "group"])
+def test_hot_keys_are_settled_first_in_inputs_of_some_hundred_megabytes(spark, monkeypatch, name):
+    monkeypatch.setattr(dc, "_estimated_bytes", lambda df: 300 << 20)
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("k"), F.lit(1).alias("v"))
+    flagged = flag_rules(rows, [rule(checks()[name])], CTX.with_refs({"known": spark.range(2).select(F.col("id").alias("r"))}))
+    assert "is_hot" in flagged.frame._jdf.queryExecution().analyzed().toString()
