@@ -103,3 +103,10 @@ def test_rows_meet_their_segment_centers_without_a_shuffle(spark, monkeypatch):
     model = {r["segment"]: r["center"] for r in anomaly.fit_robust(rows, ["x"], segment="kind").collect()}
     assert model == {"0": 199.0, "1": 200.0, None: 199.5}
     assert "strategy=broadcast" in plans[1]
+
+
+def test_rows_meet_their_segment_models_without_a_shuffle(spark):
+    rows = spark.range(400).select((F.col("id") % 2).cast("string").alias("kind"), F.col("id").cast("double").alias("x"))
+    scored = anomaly.score_robust(rows, anomaly.fit_robust(rows, ["x"], segment="kind"), ["x"], segment="kind")
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 2  # segments and the global model
+    assert scored.where("anomaly_score IS NOT NULL").count() == 400

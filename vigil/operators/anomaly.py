@@ -79,7 +79,7 @@ def fit_robust(
         F.col("center").cast("double").alias("center"),
         scale.cast("double").alias("scale"),
         F.col("n").cast("bigint").alias("n"),
-    ).where(F.col("scale").isNotNull() & (F.col("scale") > 0))
+    ).where(F.col("scale").isNotNull() & (F.col("scale") > 0)).checkpoint()
 
 
 def score_robust(
@@ -105,7 +105,7 @@ def score_robust(
     scored = df
     if segment:
         renamed = seg_models.select(F.col("segment").alias("__seg"), *[F.col(f"__m{i}").alias(f"__s{i}") for i in range(len(features))])
-        scored = scored.join(renamed, F.col(segment).cast("string") == F.col("__seg"), "left")
+        scored = _join_segments(scored, renamed, F.col(segment).cast("string") == F.col("__seg"), "left")
         has_seg = F.col("__seg").isNotNull()
     else:
         has_seg = F.lit(False)
