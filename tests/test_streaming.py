@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -90,3 +91,22 @@ def test_windows_agree_for_one_and_several_batches(spark, out_dir):
         streams.readings_stream = whole
     assert [(key(r), r["n_values"]) for r in once] == [(key(r), r["n_values"]) for r in several]
     assert sum(r["n_values"] for r in once) == readings.where("reading_timestamp IS NOT NULL AND reading_value IS NOT NULL AND NOT isnan(reading_value)").count()
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all tables that a stream writes, by folder."""
+    write, plans = sc.replace_partitions, {}
+
+    def noted(df, path, *args, **kwargs):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(sc, "replace_partitions", noted)
+    return plans
+
+
+def test_checked_batches_are_written_without_sorting(spark, written):
+    assert streams.stream_check_and_save(spark, data_dir("odd")).count() > 0
+    # A constant in the last step, not a column of the persisted rows.
+    assert "0 AS batch_id" in written["output"] and "0 AS batch_id" in written["quarantine"]

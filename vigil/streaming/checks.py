@@ -31,6 +31,15 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def replace_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as its own partition of a sink, in place of those of an earlier attempt.
+
+    Give rows without a batch id, persisted ones too: Spark sorts all rows by a partition column, in
+    memory, unless it sees in the plan that the column is constant.
+    """
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
+
+
 def stream_split(
     stream: DataFrame,
     rules: Sequence[Rule],
@@ -78,11 +87,10 @@ def check_and_save_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        annotated = annotate(batch, rules, ctx).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = annotate(batch, rules, ctx).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            replace_partitions(annotated, output_path, ["batch_id"])
-            replace_partitions(invalid_rows(annotated), quarantine_path, ["batch_id"])
+            replace_batch(annotated, output_path, batch_id)
+            replace_batch(invalid_rows(annotated), quarantine_path, batch_id)
             m = annotated.agg(*count_metrics(annotated)).collect()[0].asDict()
         finally:
             annotated.unpersist()
