@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from vigil.operators import keys
 from vigil.operators.keys import dense_surrogate_keys, discover_key, key_sample
 
 
@@ -58,3 +59,23 @@ def test_discover_key_equals_brute_force(spark):
             if all(r[i] is not None for r in rows for i in c) and len({tuple(r[i] for i in c) for r in rows}) == len(rows)
         ]
         assert found.key_columns == (tuple("abcd"[i] for i in keys[0]) if keys else None)
+
+
+def test_few_combinations_are_counted_at_a_time(spark, monkeypatch):
+    count, asked = keys._repeated, []
+
+    def noted(df, combos):
+        asked.append(len(combos))
+        return count(df, combos)
+
+    monkeypatch.setattr(keys, "_repeated", noted)
+    rows = [(i // 2, i % 2, *[i // 2 % 7] * 6) for i in range(60)]
+    found = discover_key(spark.createDataFrame(rows, "a int, b int, c int, d int, e int, f int, g int, h int"), sample_rows=1)
+    assert found.key_columns == ("a", "b")
+    assert asked == [8, 4, 4, 28, 4]  # a sample of one row rules out none
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_no_copies(spark):
+    rows = spark.createDataFrame([(1, None, 5, [None, 1]), (1, 5, None, [None, 1]), (1, 5, 5, [None, 1]), (1, 5, 5, [1, None])], "k int, a int, b int, c array<int>")
+    assert not keys._has_repeats(rows)
+    assert keys._has_repeats(rows.union(rows.limit(1)))

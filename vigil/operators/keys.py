@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOW_BITS = (1 << 33) - 1
+#: Column combinations whose values a task counts at the same time; its memory grows with them.
+COMBOS_A_PASS = 4
 
 
 def dense_surrogate_keys(df: DataFrame, order: Sequence[Column], key_name: str = "row_num", partitions: int | None = None) -> DataFrame:
@@ -77,7 +79,8 @@ def discover_key(df: DataFrame, max_width: int = 3, sample_rows: int = 5_000) ->
 
     Search goes by width, and within a width by sorted column positions.  A combination with a NULL
     cannot be a key.  Nor can one that repeats among the first ``sample_rows`` rows read, which rules
-    out most combinations; all others of a width are verified together, in one pass over the table.
+    out most combinations; the others of a width are verified in their order, ``COMBOS_A_PASS`` in one
+    pass over the table, until one holds.
     If whole rows repeat, no subset can be unique and the search stops at once.
     """
     cols = _candidate_columns(df)
@@ -85,24 +88,20 @@ def discover_key(df: DataFrame, max_width: int = 3, sample_rows: int = 5_000) ->
     n = counts[0]
     if n == 0:
         return KeyResult(False, None, 0, None, 0)
-    whole = df.select(
-        *[
-            F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
-    if _has_repeats(whole, list(df.columns)):
+    if _has_repeats(df):
         return KeyResult(False, None, n, None, 1)
     checked = 1
     usable = [c for c, nulls in zip(cols, counts[1:]) if nulls == 0]
     for width in range(1, max_width + 1):
         combos = list(combinations(usable, width))
         checked += len(combos)
-        for rows in (df.limit(sample_rows), df):
-            repeated = _repeated(rows, combos)
-            combos = [c for i, c in enumerate(combos) if i not in repeated]
-        if combos:
-            return KeyResult(True, combos[0], n, n, checked)
+        repeated = _repeated(df.limit(sample_rows), combos)
+        combos = [c for i, c in enumerate(combos) if i not in repeated]
+        for first in range(0, len(combos), COMBOS_A_PASS):
+            together = combos[first : first + COMBOS_A_PASS]
+            repeated = _repeated(df, together)
+            if len(repeated) < len(together):
+                return KeyResult(True, next(c for i, c in enumerate(together) if i not in repeated), n, n, checked)
     return KeyResult(False, None, n, None, checked)
 
 
@@ -119,6 +118,15 @@ def _repeated(df: DataFrame, combos: Sequence[tuple[str, ...]]) -> set[int]:
     return {r[0] for r in copies.select("combo").distinct().collect()}
 
 
-def _has_repeats(df: DataFrame, combo: list[str]) -> bool:
-    repeated = df.groupBy(*[F.col(f"`{c}`") for c in combo]).count().where(F.col("count") > 1)
+def _has_repeats(df: DataFrame) -> bool:
+    """Whether two whole rows are equal.
+
+    Plain columns are compared by 128 bits of hashes, which take a fraction of the rows' memory.
+    Hashes pass over NULLs, so each value goes with a mark that tells whether it is one.
+    """
+    plain = _candidate_columns(df)
+    marked = [x for c in plain for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    nested = [F.to_json(F.col(f"`{f.name}`")) if isinstance(f.dataType, T.MapType) else F.col(f"`{f.name}`") for f in df.schema.fields if f.name not in plain]
+    digests = df.select(F.xxhash64(F.lit(0), *marked).alias("a"), F.xxhash64(F.lit(1), *marked).alias("b"), *[c.alias(f"n{i}") for i, c in enumerate(nested)])
+    repeated = digests.groupBy(*digests.columns).count().where("count > 1")
     return len(repeated.limit(1).collect()) > 0
