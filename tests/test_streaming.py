@@ -110,3 +110,8 @@ def test_checked_batches_are_written_without_sorting(spark, written):
     assert streams.stream_check_and_save(spark, data_dir("odd")).count() > 0
     # A constant in the last step, not a column of the persisted rows.
     assert "0 AS batch_id" in written["output"] and "0 AS batch_id" in written["quarantine"]
+
+
+def test_late_and_other_arrivals_are_written_without_sorting(spark, written):
+    assert streams.stream_late_quarantine(spark, data_dir("odd")).count() > 0
+    assert all("0 AS batch_id" in written[sink] for sink in ("arrivals", "late_quarantine", "valid", "quarantine"))

@@ -194,12 +194,10 @@ def stream_foreign_key_check(spark: SparkSession, base_dir: str, out_dir: str |
     output, quarantine = os.path.join(out_dir, "output"), os.path.join(out_dir, "quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        batch = batch.persist()
         try:
-            from vigil.sources.io import replace_partitions
-
-            replace_partitions(batch, output, ["batch_id"])
-            replace_partitions(invalid_rows(batch), quarantine, ["batch_id"])
+            sc.replace_batch(batch, output, batch_id)
+            sc.replace_batch(invalid_rows(batch), quarantine, batch_id)
         finally:
             batch.unpersist()
 

@@ -201,17 +201,16 @@ def late_quarantine_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         marked = mark_late(batch, state, event_time, day_column, delay, ignore_after, batch_id)
-        marked = marked.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            replace_partitions(marked.select(*batch.columns, "is_late", "batch_id"), os.path.join(out_dir, "arrivals"), ["batch_id"])
+            replace_batch(marked.select(*batch.columns, "is_late"), os.path.join(out_dir, "arrivals"), batch_id)
             late = marked.where("is_late").drop("is_late").withColumn(
                 "_late", F.array(F.struct(F.lit("late").alias("name"), F.lit("arrived behind the event-time watermark").alias("message")))
             )
-            replace_partitions(late, os.path.join(out_dir, "late_quarantine"), ["batch_id"])
-            on_time = marked.where(~F.col("is_late")).drop("is_late", "batch_id")
-            annotated = annotate(on_time, rules, ctx).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            replace_partitions(valid_rows(annotated), os.path.join(out_dir, "valid"), ["batch_id"])
-            replace_partitions(invalid_rows(annotated), os.path.join(out_dir, "quarantine"), ["batch_id"])
+            replace_batch(late, os.path.join(out_dir, "late_quarantine"), batch_id)
+            annotated = annotate(marked.where(~F.col("is_late")).drop("is_late"), rules, ctx)
+            replace_batch(valid_rows(annotated), os.path.join(out_dir, "valid"), batch_id)
+            replace_batch(invalid_rows(annotated), os.path.join(out_dir, "quarantine"), batch_id)
         finally:
             marked.unpersist()
 
@@ -229,7 +228,7 @@ def windowed_updates(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out_path, ["batch_id"])
+        replace_batch(batch, out_path, batch_id)
 
     q = (
         aggregated.writeStream.outputMode("update")
