@@ -385,3 +385,11 @@ def test_small_tables_give_every_query_its_neighbours(spark, n):
     rows = [(k, (rng.normal(size=4) + 50 * np.eye(4)[k % 3]).tolist()) for k in range(n)]
     found = nearest.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=1)
     assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(n), min(10, n - 1))
+
+
+def test_texts_stay_in_place_when_their_stretch_is_found(spark, tmp_path):
+    docs = spark.range(90).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    found = packing.in_stretches(spark.read.parquet(str(tmp_path / "docs")), 3)
+    assert "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["count"] for r in found.groupBy("stretch").count().collect()] == [30, 30, 30]

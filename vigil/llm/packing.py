@@ -164,7 +164,7 @@ def in_stretches(docs: DataFrame, stretches: int) -> DataFrame:
     before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
     parts = parts.select(F.col("_part").alias("_of"), before.alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
     stretch = F.floor((F.col("_before") + F.col("_row")) * stretches / F.col("_all")).cast("int")
-    return rows.join(parts, F.col("_part") == F.col("_of")).select(*[c for c in docs.columns if c != "stretch"], stretch.alias("stretch"))
+    return rows.join(F.broadcast(parts), F.col("_part") == F.col("_of")).select(*[c for c in docs.columns if c != "stretch"], stretch.alias("stretch"))
 
 
 def pack(pieces: DataFrame, most: int = 2048, key: str = "doc_id", stretch: str | None = None) -> DataFrame:
