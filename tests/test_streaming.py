@@ -93,6 +93,19 @@ def test_windows_agree_for_one_and_several_batches(spark, out_dir):
     assert sum(r["n_values"] for r in once) == readings.where("reading_timestamp IS NOT NULL AND reading_value IS NOT NULL AND NOT isnan(reading_value)").count()
 
 
+@pytest.fixture
+def few_readings(spark, tmp_path):
+    """A folder with a table of made-up readings of two days; the last one arrives late."""
+    spark.sql("""
+        SELECT id AS reading_id, 'SEN-00000001' AS sensor_id, 'MCH-001' AS machine_id, 'voltage' AS sensor_type, 1.0D * id AS reading_value,
+          timestamp_seconds(unix_timestamp(TIMESTAMP '2025-01-05 10:00:00') + IF(id = 9, -500000, id * 9000)) AS reading_timestamp,
+          DATE '2024-01-01' AS calibration_date, 50 AS battery_level, 'A' AS facility_zone, true AS is_active, 'v1.0.0' AS firmware_version,
+          date_add(DATE '2025-01-05', CAST(id DIV 5 AS INT)) AS ingest_date
+        FROM range(10)
+    """).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    return str(tmp_path)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The plans of all tables that a stream writes, by folder."""
@@ -106,12 +119,13 @@ def written(monkeypatch):
     return plans
 
 
-def test_checked_batches_are_written_without_sorting(spark, written):
-    assert streams.stream_check_and_save(spark, data_dir("odd")).count() > 0
+def test_checked_batches_are_written_without_sorting(spark, few_readings, written):
+    assert streams.stream_check_and_save(spark, few_readings).count() == 10
     # A constant in the last step, not a column of the persisted rows.
     assert "0 AS batch_id" in written["output"] and "0 AS batch_id" in written["quarantine"]
 
 
-def test_late_and_other_arrivals_are_written_without_sorting(spark, written):
-    assert streams.stream_late_quarantine(spark, data_dir("odd")).count() > 0
+def test_late_and_other_arrivals_are_written_without_sorting(spark, few_readings, written):
+    late = streams.stream_late_quarantine(spark, few_readings).where("is_late")
+    assert [r["reading_id"] for r in late.collect()] == [9]
     assert all("0 AS batch_id" in written[sink] for sink in ("arrivals", "late_quarantine", "valid", "quarantine"))
