@@ -7,11 +7,9 @@ how many pieces of each length; a piece takes the slot of its rank among the pie
 
 from __future__ import annotations
 
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,65 +17,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.common import send_few_texts, store, worker_state
+from vigil.llm.common import as_bytes, send_few_texts, store, worker_state
+from vigil.llm.word_tokens import WordTokenizer
 
 SEPARATOR = (0).to_bytes(4, "little")
-#: Space-separated strings, and parts of these, whose ids a worker keeps.
-CACHE_STRINGS, CACHE_PARTS = 200_000, 1_200_000
 #: Pieces of one length that one task numbers on average.
 BLOCK_ROWS = 20_000
 
 
-class Remembered(dict[str, bytes]):
-    """The results of a function, worked out when first asked for."""
-
-    def __init__(self, make: Callable[[str], bytes]) -> None:
-        super().__init__({"": b""})
-        self.make = make
-
-    def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.make(key)
-        return value
-
-
-class SpaceTokenizer:
-    """Ids of a byte-pair tokenizer that lower-cases and never joins characters across a space.
-
-    Most strings between spaces are Latin letters with punctuation behind them, which such a
-    tokenizer cuts in two; each part goes straight to its merge rules.  All others take the
-    tokenizer's full path.  Strings met before are remembered, and parts, which cost most and recur
-    in many strings, for longer.
-    """
-
-    STRING = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}  # how the model writes ß to ÿ
-        self.strings, self.parts = Remembered(self.string), Remembered(self.part)
-
-    def part(self, part: str) -> bytes:
-        """Ids of a run of lower-case letters, or of punctuation."""
-        return array("I", [x.id for x in self.model.tokenize(part.translate(self.spelling))]).tobytes()
-
-    def string(self, string: str) -> bytes:
-        if found := self.STRING.fullmatch(string):
-            return self.parts[found[1].lower()] + self.parts[found[2]]
-        return array("I", self.tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of a text and the separator, as little-endian unsigned 32-bit numbers."""
-        strings = (text or "").replace("\n", " ").split(" ")
-        for known, most in ((self.strings, CACHE_STRINGS), (self.parts, CACHE_PARTS)):
-            if len(known) > most:
-                known.clear()
-        return b"".join(map(self.strings.__getitem__, strings)) + SEPARATOR
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per piece: ``key``, ``keep``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
@@ -88,10 +35,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: s
     send_few_texts(docs.sparkSession)
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        tokenizer = worker_state(tokenizer_path, lambda: SpaceTokenizer(tokenizer_path))
+        tokenizer = worker_state(tokenizer_path, lambda: WordTokenizer(tokenizer_path))
         rows, ends = [], [0]
-        for text in texts.to_pylist():
-            ids = tokenizer.ids(text)
+        for encoded in tokenizer.encode(as_bytes(texts)):
+            ids = encoded.tobytes() + SEPARATOR
             for piece, at in enumerate(range(0, len(ids), 4 * most)):
                 part = ids[at : at + 4 * most]
                 rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
