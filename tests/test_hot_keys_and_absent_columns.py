@@ -52,6 +52,15 @@ def test_rows_of_a_hot_key_stay_spread(spark, shuffled_joins, monkeypatch, name,
     assert max(tasks) < 10_000  # the hot key alone has 20,000 rows
 
 
+@pytest.mark.parametrize("name", list(checks()))
+def test_rows_of_a_hot_key_in_few_partitions_are_spread(spark, shuffled_joins, name):
+    rows = spark.range(0, 20_000, 1, 2).select("id", (F.col("id") % 1 + 7).alias("k"), F.lit(1).alias("v"))
+    flagged = flag_rules(rows, [rule(checks()[name])], CTX.with_refs({"known": spark.range(10).select(F.col("id").alias("r"))}))
+    verdict = F.max(flagged.specs[0].violated)  # a join whose verdicts nobody reads is left out
+    tasks = [r["rows"] for r in flagged.frame.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), verdict).collect()]
+    assert sum(tasks) == 20_000 and max(tasks) < 2_500
+
+
 @pytest.mark.parametrize("filter", [None, "v > 3"])
 def test_verdicts_of_hot_and_other_keys_equal_a_plain_evaluation(spark, shuffled_joins, monkeypatch, filter):
     monkeypatch.setattr(dc, "HOT_KEYS", 3)
