@@ -43,8 +43,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Sequences are numbered in training order, which is the order of the stored rows, by sixteenths.
     """
     ordered = packing.in_stretches(docs, 16)
-    pieces = common.store(packing.cut_documents(ordered, jobs.tokenizer_path(), with_ids=True, keep=["stretch"]))
-    return packing.pack(pieces, stretch="stretch").drop("stretch")
+    pieces = common.store(packing.cut_documents(ordered, jobs.tokenizer_path(), with_ids=True, keep=["stretch"], compress=True))
+    return packing.pack(pieces, stretch="stretch").drop("stretch").withColumn("ids", packing.expand_ids("ids", "length"))
 
 
 STAGES = [

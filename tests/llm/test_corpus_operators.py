@@ -315,6 +315,20 @@ def test_packing_round_trip(spark, odd_docs, no_docs):
     assert packing.pack(common.store(packing.cut_documents(no_docs, path))).count() == 0
 
 
+@pytest.mark.parametrize("with_ids", [False, True])
+def test_texts_are_tokenised_once(spark, odd_docs, capsys, with_ids):
+    packing.cut_documents(odd_docs, jobs.tokenizer_path(), with_ids=with_ids).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_compressed_ids_are_smaller_and_come_back_whole(spark):
+    docs = spark.createDataFrame([(1, "a few plain words again and again " * 500), (2, ""), (3, None)], "doc_id long, text string")
+    plain, small = (packing.cut_documents(docs, jobs.tokenizer_path(), with_ids=True, compress=c) for c in (False, True))
+    size = lambda pieces: pieces.agg(F.sum(F.length("ids"))).first()[0]
+    assert size(small) < size(plain) / 2
+    assert sorted(small.withColumn("ids", packing.expand_ids("ids", "length")).collect()) == sorted(plain.collect())
+
+
 def test_pipeline_returns_the_ids_of_every_piece(spark, odd_docs):
     rows = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
     assert len(rows) >= odd_docs.count() and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)

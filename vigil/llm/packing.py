@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from vigil.llm.common import as_bytes, send_few_texts, store, worker_state
+from vigil.llm.common import as_bytes, free_worker, send_few_texts, store, worker_state
 from vigil.llm.word_tokens import WordTokenizer
 
 SEPARATOR = (0).to_bytes(4, "little")
@@ -25,32 +26,43 @@ SEPARATOR = (0).to_bytes(4, "little")
 BLOCK_ROWS = 20_000
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_path: str, most: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = False, keep: Sequence[str] = (), compress: bool = False) -> DataFrame:
     """One row per piece: ``key``, ``keep``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
     A document's ids end with the separator 0.  Only documents of more than ``most`` ids are cut,
     into pieces of ``most``; the last may be shorter.  A null text counts as empty: one separator.
+    With ``compress``, ``ids`` are stored and shuffled compressed; ``expand_ids`` restores them.
     """
 
     send_few_texts(docs.sparkSession)
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         tokenizer = worker_state(tokenizer_path, lambda: WordTokenizer(tokenizer_path))
+        codec = pa.Codec("zstd")
         rows, ends = [], [0]
         for encoded in tokenizer.encode(as_bytes(texts)):
             ids = encoded.tobytes() + SEPARATOR
             for piece, at in enumerate(range(0, len(ids), 4 * most)):
                 part = ids[at : at + 4 * most]
-                rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+                rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), (codec.compress(part, asbytes=True) if compress else part) if with_ids else None))
             ends.append(len(rows))
         kinds = (("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary()))
         fields = [pa.array([r[k] for r in rows], kind) for k, (_, kind) in enumerate(kinds)]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, [name for name, _ in kinds]))
 
-    pieces = docs.select(key, *keep, cut(text).alias("_pieces")).select(key, *keep, F.explode("_pieces").alias("_p")).select(key, *keep, "_p.*")
+    # Exploded where it is computed: of a column, Spark also filters out empty lists, and cuts all texts again for that.
+    pieces = docs.select(key, *keep, F.explode(cut(text)).alias("_p")).select(key, *keep, "_p.*")
     return pieces if with_ids else pieces.drop("ids")
 
 
+@F.arrow_udf(BinaryType())
+def expand_ids(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The ids of pieces that were cut with ``compress``, from their columns ``ids`` and ``length``."""
+    free_worker()
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(x, 4 * n, asbytes=True) for x, n in zip(ids.to_pylist(), lengths.to_pylist())], pa.binary())
+
+
 def plan_slots(counts: Mapping[int, int], most: int) -> Iterator[tuple[int, int, int, int, int, int]]:
     """Best-fit decreasing over counts of lengths.
 
@@ -142,6 +154,7 @@ def pack(pieces: DataFrame, most: int = 2048, key: str = "doc_id", stretch: str
 
     @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
     def slot(kinds: pa.Array, ranks: pa.Array) -> pa.Array:
+        free_worker()
         t = shared.value
         kind, rank = kinds.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
         found = np.empty(len(kind), np.int64)

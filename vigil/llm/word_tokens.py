@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are encoded together, words that merge together, and bytes of the longest such word.
-BATCH_BYTES, MERGED_WORDS, LONGEST = 2_000_000, 20_000, 63
+BATCH_BYTES, MERGED_WORDS, LONGEST = 1_000_000, 20_000, 63
 #: Unusual strings whose ids a worker keeps.
 CACHE_STRINGS = 100_000
 
